@@ -186,3 +186,63 @@ def test_report_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def run_all_tests(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, data_tests.ALL_TESTS)
+
+
+# --- producer: captured responses to feed messages ------------------------------
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    from busflow.sources.tables import read_table
+
+    return read_table(spark, root, "api_responses")
+
+
+def line_catalog(spark: SparkSession, root: str) -> DataFrame:
+    from busflow.operators import normalize
+
+    return normalize.line_catalog(_responses(spark, root))
+
+
+def request_urls(spark: SparkSession, root: str) -> DataFrame:
+    from busflow.operators import normalize
+    from busflow.sources import fetch
+
+    return fetch.request_urls(normalize.line_catalog(_responses(spark, root)))
+
+
+def ingest_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    from busflow.operators import normalize
+
+    return normalize.ingest_arrivals(_responses(spark, root))
+
+
+def ingest_line_status(spark: SparkSession, root: str) -> DataFrame:
+    from busflow.operators import normalize
+
+    return normalize.ingest_line_status(_responses(spark, root))
+
+
+def ingest_stop_points(spark: SparkSession, root: str) -> DataFrame:
+    from busflow.operators import normalize
+
+    return normalize.ingest_stop_points(_responses(spark, root))
+
+
+def ingest_all_feeds(spark: SparkSession, root: str) -> DataFrame:
+    from busflow.plans import producer
+
+    return producer.all_feeds(_responses(spark, root))
+
+
+def batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    from busflow.plans import producer
+
+    return producer.batch_counts(producer.published_messages(_responses(spark, root)))
+
+
+def decode_arrival_messages(spark: SparkSession, root: str) -> DataFrame:
+    from busflow.operators import normalize
+    from busflow.sources.tables import read_table
+
+    prepare(spark)
+    return normalize.decode_arrival_messages(read_table(spark, root, "feed_messages"))
