@@ -246,3 +246,79 @@ def decode_arrival_messages(spark: SparkSession, root: str) -> DataFrame:
 
     prepare(spark)
     return normalize.decode_arrival_messages(read_table(spark, root, "feed_messages"))
+
+
+# --- landing and loading --------------------------------------------------------
+
+def _lake(spark: SparkSession, root: str, feeds: tuple[str, ...] = ()):
+    """A fresh lake with every feed message of ``root`` landed and ``feeds`` loaded."""
+    from busflow.plans.lake import Lake
+    from busflow.sources.tables import stream_table
+
+    prepare(spark)
+    lake = Lake(spark, run_dir(spark, "lake"))
+    lake.land(stream_table(spark, root, "feed_messages"))
+    for feed in feeds:
+        lake.load(feed)
+    return lake
+
+
+def land_messages(spark: SparkSession, root: str) -> DataFrame:
+    return _lake(spark, root).landed().select("topic", "msg_partition", "msg_offset", "value")
+
+
+def load_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return _lake(spark, root, ("arrivals",)).raw("arrivals")
+
+
+def load_line_status(spark: SparkSession, root: str) -> DataFrame:
+    return _lake(spark, root, ("line_status",)).raw("line_status")
+
+
+def load_stop_points(spark: SparkSession, root: str) -> DataFrame:
+    return _lake(spark, root, ("stop_points",)).raw("stop_points")
+
+
+def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
+    from busflow.plans import loads
+    from busflow.sources.tables import read_table
+
+    prepare(spark)
+    return loads.quarantined_messages(read_table(spark, root, "feed_messages")).select(
+        "topic", "msg_partition", "msg_offset", "value", "landed_at"
+    )
+
+
+def scheduled_load(spark: SparkSession, root: str) -> DataFrame:
+    return _lake(spark, root).scheduled_load()
+
+
+def retire_loaded_files(spark: SparkSession, root: str) -> DataFrame:
+    lake = _lake(spark, root)
+    lake.scheduled_load()
+    return lake.retired_files()
+
+
+def retain_recent_landing(spark: SparkSession, root: str) -> DataFrame:
+    from busflow.plans.lake import retain_recent
+    from busflow.sources.tables import read_table
+
+    prepare(spark)
+    return retain_recent(read_table(spark, root, "feed_messages"))
+
+
+def lake_models(lake) -> Models:
+    """Models over the raw tables a lake's loads maintain.  The landing order of a
+    record, (msg_partition, msg_offset), stands in for ``ingest_seq``."""
+    def raw(feed: str) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        return lake.raw(feed).withColumn("ingest_seq", F.struct("msg_partition", "msg_offset"))
+
+    return Models(raw("arrivals"), raw("line_status"), raw("stop_points"))
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    lake = _lake(spark, root)
+    lake.scheduled_load()
+    return _build_models(spark, lake_models(lake), f"{lake.root}/warehouse", tests=data_tests.ALL_TESTS)

@@ -142,7 +142,9 @@ class Models:
             staging.as_view(spark, self.model(name), name)
 
 
-def build_models(spark: SparkSession, m: Models, warehouse: str, contracts: bool = True) -> DataFrame:
+def build_models(
+    spark: SparkSession, m: Models, warehouse: str, contracts: bool = True, tests=None
+) -> DataFrame:
     """Build all twelve models and return ``(model, rows)`` per model.
 
     The staged models become views; the intermediate models stay unstored.  The
@@ -151,7 +153,8 @@ def build_models(spark: SparkSession, m: Models, warehouse: str, contracts: bool
     stops the build before anything of that model is written).  The staged
     arrivals feed six models, so they are persisted for the build instead of
     deduplicating the history six times; the reports over the fact read the
-    stored fact back.
+    stored fact back.  With ``tests`` (a list of data tests) their results are
+    stored as ``data_test_results`` next to the models.
     """
     from busflow.operators.quality import enforce_contract
     from pyspark import StorageLevel
@@ -180,6 +183,11 @@ def build_models(spark: SparkSession, m: Models, warehouse: str, contracts: bool
         out = counts[0]
         for c in counts[1:]:
             out = out.unionByName(c)
+        if tests:
+            from busflow.operators.quality import run_tests
+
+            named = {n: (stored[n] if n in stored else built.model(n)) for n in {t.model for t in tests}}
+            run_tests(named, tests).write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/data_test_results")
         # The counts are small; materialise them before the persisted arrivals are released.
         return spark.createDataFrame(out.collect(), out.schema)
     finally:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from busflow.session import ship_package
+
 # Path templates of a line's arrivals and stop-list requests.
 ARRIVALS_TEMPLATE = "/Line/{line_id}/Arrivals"
 STOPS_TEMPLATE = "/Line/{line_id}/StopPoints"
@@ -73,6 +75,7 @@ def fetch_by_key(
     raises, and a raised error becomes a row with ``error`` set.  Rows with a
     NULL address give a row with an error and no request.
     """
+    ship_package(requests.sparkSession)
     req = requests.select(F.col(key).cast("string").alias("key"), F.col(url).alias("url"))
     if partitions:
         req = req.repartition(partitions)
