@@ -128,19 +128,25 @@ def ingest_line_status(responses: DataFrame, carry: tuple[str, ...] = ()) -> Dat
     )
 
 
+def stop_listings(responses: DataFrame) -> DataFrame:
+    """Every stop object of the successful stop-list responses, with the capture
+    (``poll_id``) and the listing's rank (``fetched_at``, ``response_id``, ``pos``)."""
+    ok = responses.where((F.col("feed") == "stop_points") & (F.col("status_code") == 200))
+    elements = explode_elements(ok, "body", ["poll_id", "fetched_at", "response_id"])
+    return elements.select(
+        "poll_id", "fetched_at", "response_id", "pos", as_struct(F.col("element"), STOP_DDL).alias("s")
+    ).where(F.col("s").isNotNull()).select("poll_id", "fetched_at", "response_id", "pos", "s.*")
+
+
 def ingest_stop_points(responses: DataFrame) -> DataFrame:
     """One 5-field row per stop and capture (``poll_id``) from the successful stop-list responses.
 
     A stop listed by several lines of a capture keeps the listing of the earliest
     response (by ``fetched_at``, then ``response_id``), then the lowest position.
     """
-    ok = responses.where((F.col("feed") == "stop_points") & (F.col("status_code") == 200))
-    elements = explode_elements(ok, "body", ["poll_id", "fetched_at", "response_id"])
-    stops = elements.select(
-        "poll_id", "fetched_at", "response_id", "pos", as_struct(F.col("element"), STOP_DDL).alias("s")
-    ).where(F.col("s").isNotNull()).select("poll_id", "fetched_at", "response_id", "pos", "s.*")
     first = keep_one(
-        stops, ["poll_id", "naptanId"], [F.col("fetched_at"), F.col("response_id"), F.col("pos")], "min"
+        stop_listings(responses), ["poll_id", "naptanId"],
+        [F.col("fetched_at"), F.col("response_id"), F.col("pos")], "min",
     )
     return first.select("poll_id", *schemas.STOP_NAMES)
 

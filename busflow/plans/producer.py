@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from busflow import schemas
 from busflow.operators import normalize
 
 
@@ -25,6 +26,22 @@ def published_messages(responses: DataFrame) -> DataFrame:
     return a.unionByName(s).unionByName(st)
 
 
+def message_keys_streaming(responses: DataFrame) -> DataFrame:
+    """``(topic, poll_id)`` of every message the producer publishes, on a stream.
+
+    Streams cannot rank rows with a window, so a capture's stop listings are
+    reduced with ``dropDuplicates`` on (poll_id, naptanId): which listing is
+    kept does not change the count.
+    """
+    a = normalize.ingest_arrivals(responses, ("poll_id",)).select(
+        F.lit(schemas.ARRIVALS_TOPIC).alias("topic"), "poll_id")
+    s = normalize.ingest_line_status(responses, ("poll_id",)).select(
+        F.lit(schemas.STATUS_TOPIC).alias("topic"), "poll_id")
+    st = normalize.stop_listings(responses).dropDuplicates(["poll_id", "naptanId"]).select(
+        F.lit(schemas.STOPS_TOPIC).alias("topic"), "poll_id")
+    return a.unionByName(s).unionByName(st)
+
+
 def all_feeds(responses: DataFrame) -> DataFrame:
     """The multiset of ``(topic, value)`` messages published for the captured responses."""
     return published_messages(responses).select("topic", "value")

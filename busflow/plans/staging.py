@@ -62,18 +62,20 @@ def stop_rank() -> list:
     return [F.col("ingest_seq")]
 
 
-def rename_arrivals(df: DataFrame) -> DataFrame:
+def rename_arrivals(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw arrival columns to staged names and types; ``keep`` columns pass through."""
     out = []
     for src, dst, typ in ARRIVAL_RENAMES:
         c = F.col(src)
         if src == "platformName":
             c = default_platform(c)
         out.append(c.cast(typ).alias(dst))
-    return df.select(*out)
+    return df.select(*out, *[F.col(k) for k in keep])
 
 
-def rename_status(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(s).cast(t).alias(d) for s, d, t in STATUS_RENAMES])
+def rename_status(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw status columns to staged names; ``keep`` columns pass through."""
+    return df.select(*[F.col(s).cast(t).alias(d) for s, d, t in STATUS_RENAMES], *[F.col(k) for k in keep])
 
 
 def rename_stops(df: DataFrame) -> DataFrame:
