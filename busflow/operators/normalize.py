@@ -208,32 +208,55 @@ def _number_ok(field: Column) -> Column:
     return field.isNull() | kind.isin(*_INTEGER_KINDS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
-def decode_fields(value: Column, fields: list[tuple[str, object]], instants_as_text: bool = True):
-    """Decode a message value into its fields.
+def with_parsed(df: DataFrame, column: str = "value", name: str = "__json") -> DataFrame:
+    """Add ``name``: ``column`` parsed once into a VARIANT (NULL when not JSON).
+
+    The parse is the output of a one-row generator, so every later check reads
+    the parsed value instead of Catalyst inlining - and repeating - the parse
+    into each filter and field that uses it.
+    """
+    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(column)))).alias(name))
+
+
+def is_object(v: Column) -> Column:
+    """True when a parsed value is a JSON object."""
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
+def field(v: Column, name: str, ddl_type: str = "variant") -> Column:
+    """One field of a parsed object by exact name, cast to ``ddl_type`` (NULL if it does not fit)."""
+    return F.try_variant_get(v, f"$['{name}']", ddl_type)
+
+
+def decode_fields(v: Column, fields: list[tuple[str, object]]):
+    """Decode a parsed message (a VARIANT) into its fields.
 
     Returns ``(struct_column, ok_column)``: the fields by exact name (text fields
     keep a non-string scalar as its JSON text, instants stay text), and whether
     the value is a JSON object whose integer fields hold JSON integers or null
-    and whose double fields hold JSON numbers or null.
+    and whose double fields hold JSON numbers or null.  Each field is a direct
+    lookup in the parsed value, cheap enough to repeat wherever a check needs it.
     """
-    v = F.try_parse_json(value)
-    ddl = _ddl([(n, "bigint" if t == schemas.L else "double" if t == schemas.D else "string") for n, t in fields])
-    st = as_struct(v, ddl)
-    ok = st.isNotNull()
+    ok = is_object(v)
+    out = []
     for n, t in fields:
-        raw = F.try_variant_get(v, f"$['{n}']", "variant")
         if t == schemas.L:
-            ok = ok & _integer_ok(raw)
+            ok = ok & _integer_ok(field(v, n))
+            out.append(field(v, n, "bigint").alias(n))
         elif t == schemas.D:
-            ok = ok & _number_ok(raw)
-    return st, ok
+            ok = ok & _number_ok(field(v, n))
+            out.append(field(v, n, "double").alias(n))
+        else:
+            out.append(field(v, n, "string").alias(n))
+    return F.struct(*out), ok
 
 
 def decode_arrival_messages(messages: DataFrame) -> DataFrame:
     """The 26 fields of every arrivals-topic message that is a JSON object with
     integer fields holding JSON integers or null; instants stay text."""
-    st, ok = decode_fields(F.col("value"), schemas.ARRIVAL_FIELDS)
-    m = messages.where(F.col("topic") == schemas.ARRIVALS_TOPIC).select(
+    m = with_parsed(messages.where(F.col("topic") == schemas.ARRIVALS_TOPIC))
+    st, ok = decode_fields(F.col("__json"), schemas.ARRIVAL_FIELDS)
+    m = m.select(
         "msg_partition", "msg_offset", st.alias("m"), ok.alias("ok")
     )
     return m.where("ok").select("msg_partition", "msg_offset", *[F.col(f"m.`{n}`").alias(n) for n in schemas.ARRIVAL_NAMES])

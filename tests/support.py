@@ -44,3 +44,20 @@ def assert_same(actual: Counter, expected: Counter) -> None:
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
     )
+
+
+def slices(df, column: str, n: int) -> list:
+    """Cut ``df`` into ``n`` consecutive ranges of ``column`` that together hold every row."""
+    from pyspark.sql import functions as F
+
+    cuts = df.approxQuantile(column, [i / n for i in range(1, n)], 0.0)
+    bounds = [None, *cuts, None]
+    out = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = df
+        if lo is not None:
+            part = part.where(F.col(column) > F.lit(lo))
+        if hi is not None:
+            part = part.where(F.col(column) <= F.lit(hi))
+        out.append(part)
+    return out
