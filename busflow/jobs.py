@@ -50,10 +50,10 @@ def int_line_health(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Replace the stored table ``name`` with ``df`` in full and return what was stored."""
+    from busflow.sources.tables import write_replacing
+
     quality.enforce_contract(name, df)
-    path = f"{run_dir(spark, 'warehouse')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_replacing(df, f"{run_dir(spark, 'warehouse')}/{name}"))
 
 
 def fct_arrivals(spark: SparkSession, root: str) -> DataFrame:

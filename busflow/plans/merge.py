@@ -96,7 +96,8 @@ class KeyedStore:
         stored = self._read(latest, touched)
         merged = incoming if stored is None else stored.unionByName(incoming)
         merged = keep_one(merged, [self.key], self.rank(), self.pick)
-        merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/{VERSION}={version}")
+        # The dedup already spread the rows by key; each task writes its share of every touched bucket.
+        merged.write.partitionBy(BUCKET).parquet(f"{self.path}/{VERSION}={version}")
         entries = self.spark.createDataFrame([(b, version) for b in sorted(touched)], f"{BUCKET} int, {VERSION} int")
         entries.coalesce(1).write.mode("append").parquet(self.manifest)
         return version

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busflow.plans import models, reports, staging
-from busflow.sources.tables import read_table
+from busflow.sources.tables import read_table, write_replacing
 
 # Order in which the models are built and reported.
 MODEL_NAMES = [
@@ -133,6 +133,18 @@ class Models:
     def line_delays(self) -> DataFrame:
         return reports.line_delays(self.int_line_health)
 
+    def using(self, **frames: DataFrame) -> Models:
+        """A copy that takes the given DataFrames as the named models (for
+        example a stored fact), rebuilding only what depends on them."""
+        out = Models(self.arrivals_raw, self.line_status_raw, self.stop_points_raw)
+        order = MODEL_NAMES
+        first = min(order.index(n) for n in frames)
+        for name in order[:first]:
+            if name in self.__dict__:
+                out.__dict__[name] = self.__dict__[name]
+        out.__dict__.update(frames)
+        return out
+
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -149,46 +161,41 @@ def build_models(
 
     The staged models become views; the intermediate models stay unstored.  The
     seven marts and reports are written under ``warehouse``, each replaced in
-    full, after their declared column types are checked (a failing contract
-    stops the build before anything of that model is written).  The staged
-    arrivals feed six models, so they are persisted for the build instead of
-    deduplicating the history six times; the reports over the fact read the
-    stored fact back.  With ``tests`` (a list of data tests) their results are
+    full (a new build of the table, see :func:`busflow.sources.tables.write_replacing`),
+    after their declared column types are checked (a failing contract stops
+    the build before anything of that model is written).  The staged arrivals
+    feed six models, so they are checkpointed once to the shared checkpoint
+    folder, which also cuts their lineage so a lost executor does not send the
+    build back to the raw history; the reports over the fact read the stored
+    fact back.  With ``tests`` (a list of data tests) their results are
     stored as ``data_test_results`` next to the models.
     """
     from busflow.operators.quality import enforce_contract
-    from pyspark import StorageLevel
+    from busflow.session import shared_root
 
     m.register_staged_views(spark)
-    staged = m.stg_arrivals.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        built = Models(m.arrivals_raw, m.line_status_raw, m.stop_points_raw)
-        built.__dict__.update(
-            stg_arrivals=staged, stg_line_status=m.stg_line_status, stg_stop_points=m.stg_stop_points
-        )
-        stored: dict[str, DataFrame] = {}
-        for name in STORED_MODELS:
-            df = built.model(name)
-            if contracts:
-                enforce_contract(name, df)
-            path = f"{warehouse.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            stored[name] = spark.read.parquet(path)
-            if name == "fct_arrivals":
-                built.__dict__["fct_arrivals"] = stored[name]
-        counts = []
-        for name in MODEL_NAMES:
-            df = stored[name] if name in stored else built.model(name)
-            counts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows"))
-        out = counts[0]
-        for c in counts[1:]:
-            out = out.unionByName(c)
-        if tests:
-            from busflow.operators.quality import run_tests
-
-            named = {n: (stored[n] if n in stored else built.model(n)) for n in {t.model for t in tests}}
-            run_tests(named, tests).write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/data_test_results")
-        # The counts are small; materialise them before the persisted arrivals are released.
-        return spark.createDataFrame(out.collect(), out.schema)
-    finally:
-        staged.unpersist()
+    shared_root(spark)
+    staged = m.stg_arrivals.checkpoint(eager=True)
+    built = m.using(stg_arrivals=staged)
+    stored: dict[str, DataFrame] = {}
+    for name in STORED_MODELS:
+        df = built.model(name)
+        if contracts:
+            enforce_contract(name, df)
+        stored[name] = spark.read.parquet(write_replacing(df, f"{warehouse.rstrip('/')}/{name}"))
+        if name == "fct_arrivals":
+            built = built.using(fct_arrivals=stored[name])
+    counts = []
+    for name in MODEL_NAMES:
+        df = stored[name] if name in stored else built.model(name)
+        counts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    if tests:
+        from busflow.operators.quality import run_tests
+
+        named = {n: (stored[n] if n in stored else built.model(n)) for n in {t.model for t in tests}}
+        write_replacing(run_tests(named, tests), f"{warehouse.rstrip('/')}/data_test_results")
+    # Twelve small counts, computed now so the result does not re-run the build.
+    return spark.createDataFrame(out.collect(), out.schema)

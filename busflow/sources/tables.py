@@ -35,3 +35,30 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     path = table_path(root, name)
     # A glob lets a single-file table and a folder of files be streamed alike.
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
+
+
+BUILD = "build"
+
+
+def write_replacing(df: DataFrame, path: str) -> str:
+    """Store ``df`` as the new full contents of the table at ``path``.
+
+    Each write is a new build folder (``<path>/build=<n>``, with ``n`` the write
+    time in microseconds) committed by Spark's file committer; readers of
+    :func:`read_current` see only the newest build.  Earlier builds stay where
+    they are: replacing a table never deletes files.
+    """
+    import time
+
+    out = f"{path.rstrip('/')}/{BUILD}={int(time.time() * 1_000_000)}"
+    df.write.mode("errorifexists").parquet(out)
+    return out
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest build of a table written by :func:`write_replacing`."""
+    from pyspark.sql import functions as F
+
+    builds = spark.read.parquet(path)
+    newest = builds.agg(F.max(BUILD)).first()[0]
+    return builds.where(F.col(BUILD) == F.lit(newest)).drop(BUILD)
