@@ -9,8 +9,8 @@ micro-batch retried after a failure appends the same rows again, which the
 newest-row rule makes harmless, so a restart from the checkpoint neither loses
 nor double counts.
 
-The state holds one row per key for ever; use the RocksDB state store for
-large key spaces (``spark.sql.streaming.stateStore.providerClass``).
+The state holds one row per key for ever; use the RocksDB state store
+(:data:`ROCKSDB_PROVIDER`) for large key spaces.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from busflow.operators.dedup import keep_one, keep_one_aggregate
 
 BATCH_COLUMN = "__batch_id"
+# State store kept on local disk and checkpointed incrementally, suited to one
+# row per key for ever; set it as spark.sql.streaming.stateStore.providerClass.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DELETED_COLUMN = "__deleted"
 
 
