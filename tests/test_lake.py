@@ -134,3 +134,11 @@ def test_retention_boundary(spark):
     kept = sorted(r.msg_offset for r in retain_recent(df, as_of).collect())
     assert kept == [0, 3]
     assert lake_mod.RETENTION == dt.timedelta(days=90)
+
+
+def test_retention_matches_sql(spark, data_dir):
+    from busflow import jobs
+    from tests.support import duckdb_rows
+
+    root = f"{data_dir}/odd"
+    assert_same(spark_rows(jobs.retain_recent_landing(spark, root)), duckdb_rows(lake_mod.RETAIN_RECENT_SQL, root))

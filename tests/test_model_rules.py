@@ -168,3 +168,32 @@ def test_staging_is_idempotent_and_partition_free(spark, data_dir):
     once = staging.stage_arrivals(raw)
     shuffled = staging.stage_arrivals(raw.repartition(7, "ingest_seq"))
     assert once.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(once).count() == 0
+
+
+def test_average_delay_follows_first_to_last_reading(spark):
+    m = models(spark, [
+        dict(id="a", lineId="L1", timing_read=T, expectedArrival=T + dt.timedelta(minutes=5), ingest_seq=1),
+        dict(id="a", lineId="L1", timing_read=T + dt.timedelta(minutes=2), expectedArrival=T + dt.timedelta(minutes=7), ingest_seq=2),
+        dict(id="b", lineId="L1", timing_read=T, expectedArrival=T + dt.timedelta(minutes=3), ingest_seq=3),
+        dict(id="c", lineId="L9", timing_read=T, expectedArrival=T, ingest_seq=4),
+        dict(id=None, lineId="L1", timing_read=T, expectedArrival=T, ingest_seq=5),
+    ], [dict(id="L1", created=T, statusSeverity=6, ingest_seq=1)], [])
+    rows = reports.average_delay_per_line(m.arrivals_raw, m.stg_line_status).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.line_id, r.num_predictions, r.num_reread, r.avg_delay_seconds, r.max_delay_seconds, r.status_severity) == (
+        "L1", 2, 1, 60.0, 120.0, 6)
+
+
+def test_congestion_index_is_relative_to_the_mean_stop(spark):
+    m = models(spark, [
+        dict(id="a", naptanId="S1", lineId="L1", timing_read=T, ingest_seq=1),
+        dict(id="b", naptanId="S1", lineId="L2", timing_read=T, ingest_seq=2),
+        dict(id="c", naptanId="S1", lineId="L1", timing_read=T, ingest_seq=3),
+        dict(id="d", naptanId="S2", lineId="L1", timing_read=T, ingest_seq=4),
+    ], [dict(id="L1", created=T, ingest_seq=1), dict(id="L2", created=T, statusSeverity=5, ingest_seq=2)],
+        [dict(naptanId="S1", commonName="One", ingest_seq=1), dict(naptanId="S2", commonName="Two", ingest_seq=2)])
+    got = {r.naptan_id: r for r in reports.station_congestion_index(m.int_arrivals_enriched).collect()}
+    assert got["S1"].num_arrivals == 3 and got["S1"].num_lines == 2
+    assert got["S1"].congestion_index == 1.5 and got["S2"].congestion_index == 0.5
+    assert abs(got["S1"].disrupted_share - 1 / 3) < 1e-9 and got["S2"].disrupted_share == 0.0
