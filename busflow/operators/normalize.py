@@ -260,3 +260,104 @@ def decode_arrival_messages(messages: DataFrame) -> DataFrame:
         "msg_partition", "msg_offset", st.alias("m"), ok.alias("ok")
     )
     return m.where("ok").select("msg_partition", "msg_offset", *[F.col(f"m.`{n}`").alias(n) for n in schemas.ARRIVAL_NAMES])
+
+
+# Reference SQL (DuckDB JSON functions) of the ingest jobs over api_responses.
+LINE_CATALOG_SQL = """
+WITH c AS (
+  SELECT response_id, body FROM api_responses
+  WHERE feed = 'line_catalog' AND json_valid(body) AND json_type(body) = 'ARRAY'
+), e AS (
+  SELECT response_id, body, unnest(range(0, least(CAST(json_array_length(body) AS BIGINT), 100))) AS i FROM c
+)
+SELECT response_id, CAST(i AS INTEGER) AS pos,
+       CASE WHEN json_type(json_extract(body, '$[' || i || ']')) = 'OBJECT'
+            THEN json_extract_string(json_extract(body, '$[' || i || ']'), '$.id') END AS line_id
+FROM e
+"""
+
+_ARRIVAL_TEXT_SQL = ",\n".join(
+    f"       coalesce(json_extract_string(el, '$.{n}'), '') AS \"{n}\""
+    if not n.startswith("timing_") and n not in schemas.ARRIVAL_INTEGERS and n != "id"
+    else f"       coalesce(json_extract_string(el, '$.timing.{n[len('timing_'):]}'), '') AS \"{n}\""
+    if n.startswith("timing_")
+    else f"       coalesce(CAST(trunc(TRY_CAST(json_extract_string(el, '$.{n}') AS DOUBLE)) AS BIGINT), 0) AS \"{n}\""
+    if n in schemas.ARRIVAL_INTEGERS
+    else f"       json_extract_string(el, '$.{n}') AS \"{n}\""
+    for n in schemas.ARRIVAL_NAMES
+)
+
+INGEST_ARRIVALS_SQL = f"""
+WITH c AS (
+  SELECT response_id, body FROM api_responses
+  WHERE feed = 'arrivals' AND json_valid(body) AND json_type(body) = 'ARRAY'
+), e AS (
+  SELECT response_id, body, unnest(range(0, CAST(json_array_length(body) AS BIGINT))) AS i FROM c
+), o AS (
+  SELECT response_id, i, json_extract(body, '$[' || i || ']') AS el FROM e
+)
+SELECT response_id, CAST(i AS INTEGER) AS pos,
+{_ARRIVAL_TEXT_SQL}
+FROM o WHERE json_type(el) = 'OBJECT'
+"""
+
+INGEST_LINE_STATUS_SQL = """
+WITH c AS (
+  SELECT response_id,
+         CASE WHEN json_type(body) = 'ARRAY' THEN body
+              WHEN json_type(body) = 'OBJECT' THEN '[' || body || ']' END AS lines
+  FROM api_responses WHERE feed = 'line_status' AND json_valid(body)
+), l AS (
+  SELECT response_id, lines, unnest(range(0, CAST(json_array_length(lines) AS BIGINT))) AS lp
+  FROM c WHERE lines IS NOT NULL
+), lo AS (
+  SELECT response_id, lp, json_extract(lines, '$[' || lp || ']') AS line FROM l
+), s AS (
+  SELECT response_id, lp, line, json_extract(line, '$.lineStatuses') AS sts FROM lo
+  WHERE json_type(line) = 'OBJECT' AND json_type(json_extract(line, '$.lineStatuses')) = 'ARRAY'
+), se AS (
+  SELECT response_id, lp, line, sts, unnest(range(0, CAST(json_array_length(sts) AS BIGINT))) AS sp FROM s
+), so AS (
+  SELECT response_id, lp, sp, line, json_extract(sts, '$[' || sp || ']') AS st FROM se
+)
+SELECT response_id, CAST(lp AS INTEGER) AS line_pos, CAST(sp AS INTEGER) AS status_pos,
+       json_extract_string(line, '$.id') AS id, json_extract_string(line, '$.name') AS name,
+       json_extract_string(line, '$.modeName') AS "modeName",
+       CAST(trunc(TRY_CAST(json_extract_string(st, '$.statusSeverity') AS DOUBLE)) AS BIGINT) AS "statusSeverity",
+       json_extract_string(st, '$.statusSeverityDescription') AS "statusSeverityDescription",
+       coalesce(json_extract_string(st, '$.reason'), 'No disruptions') AS reason,
+       json_extract_string(line, '$.created') AS created
+FROM so WHERE json_type(st) = 'OBJECT'
+"""
+
+INGEST_STOP_POINTS_SQL = """
+WITH c AS (
+  SELECT response_id, poll_id, fetched_at, body FROM api_responses
+  WHERE feed = 'stop_points' AND status_code = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+), e AS (
+  SELECT response_id, poll_id, fetched_at, body,
+         unnest(range(0, CAST(json_array_length(body) AS BIGINT))) AS i FROM c
+), o AS (
+  SELECT response_id, poll_id, fetched_at, i, json_extract(body, '$[' || i || ']') AS el FROM e
+), s AS (
+  SELECT poll_id, json_extract_string(el, '$.naptanId') AS "naptanId",
+         json_extract_string(el, '$.commonName') AS "commonName",
+         TRY_CAST(json_extract_string(el, '$.lat') AS DOUBLE) AS lat,
+         TRY_CAST(json_extract_string(el, '$.lon') AS DOUBLE) AS lon,
+         json_extract_string(el, '$.placeType') AS "placeType",
+         row_number() OVER (PARTITION BY poll_id, json_extract_string(el, '$.naptanId')
+                            ORDER BY fetched_at, response_id, i) AS rn
+  FROM o WHERE json_type(el) = 'OBJECT'
+)
+SELECT poll_id, "naptanId", "commonName", lat, lon, "placeType" FROM s WHERE rn = 1
+"""
+
+BATCH_COUNTS_SQL = f"""
+SELECT topic, poll_id, count(*) AS n FROM (
+  SELECT 'arrivals-feed' AS topic, r.poll_id FROM ({INGEST_ARRIVALS_SQL}) a JOIN api_responses r USING (response_id)
+  UNION ALL
+  SELECT 'line-status-feed' AS topic, r.poll_id FROM ({INGEST_LINE_STATUS_SQL}) s JOIN api_responses r USING (response_id)
+  UNION ALL
+  SELECT 'stop-points-feed' AS topic, poll_id FROM ({INGEST_STOP_POINTS_SQL}) p
+) GROUP BY topic, poll_id
+"""

@@ -104,3 +104,12 @@ def fetch_by_key(
                 })
 
     return req.mapInPandas(run, FETCH_SCHEMA)
+
+
+def request_urls_sql(catalog_sql: str, base: str = "") -> str:
+    """Reference SQL of :func:`request_urls` over the rows of ``catalog_sql``."""
+    def url(template: str) -> str:
+        return f"'{base}' || replace('{template}', '{{line_id}}', line_id)"
+
+    return (f"SELECT response_id, pos, line_id, {url(ARRIVALS_TEMPLATE)} AS arrivals_url, "
+            f"{url(STOPS_TEMPLATE)} AS stops_url FROM ({catalog_sql})")

@@ -129,3 +129,27 @@ def test_decode_rejects_non_integers(spark):
     ], "topic string, msg_partition int, msg_offset long, value string")
     got = [(r.msg_offset, r.id, r.timeToStation, r.timestamp) for r in normalize.decode_arrival_messages(df).collect()]
     assert got == [(1, "a", 7, "2026-01-01T00:00:00Z")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", [
+    ("line_catalog", normalize.LINE_CATALOG_SQL),
+    ("ingest_arrivals", normalize.INGEST_ARRIVALS_SQL),
+    ("ingest_line_status", normalize.INGEST_LINE_STATUS_SQL),
+    ("ingest_stop_points", normalize.INGEST_STOP_POINTS_SQL),
+    ("batch_counts", normalize.BATCH_COUNTS_SQL),
+])
+def test_ingest_matches_sql(spark, data_dir, scale, name, sql):
+    from tests.support import duckdb_rows
+
+    root = f"{data_dir}/{scale}"
+    assert_same(spark_rows(getattr(jobs, name)(spark, root)), duckdb_rows(sql, root))
+
+
+def test_request_urls_match_sql(spark, data_dir):
+    from busflow.sources import fetch
+    from tests.support import duckdb_rows
+
+    root = f"{data_dir}/sf0.01"
+    expected = duckdb_rows(fetch.request_urls_sql(normalize.LINE_CATALOG_SQL), root)
+    assert_same(spark_rows(jobs.request_urls(spark, root)), expected)
