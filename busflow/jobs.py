@@ -322,3 +322,18 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     lake = _lake(spark, root)
     lake.scheduled_load()
     return _build_models(spark, lake_models(lake), f"{lake.root}/warehouse", tests=data_tests.ALL_TESTS)
+
+
+def full_refresh_sql() -> str:
+    """Reference SQL of :func:`full_refresh`: model counts over the loaded tables,
+    with the landing order (msg_partition, msg_offset) as the load order."""
+    from busflow.plans import loads
+    from busflow.plans.pipeline import model_counts_sql
+
+    raw = {"arrivals_raw": "arrivals", "line_status_raw": "line_status", "stop_points_raw": "stop_points"}
+    ctes = ",\n".join(
+        f"{table} AS (SELECT *, struct_pack(msg_partition := msg_partition, msg_offset := msg_offset) AS ingest_seq "
+        f"FROM ({loads.loaded_sql(loads.FEEDS[feed])}))"
+        for table, feed in raw.items()
+    )
+    return model_counts_sql(ctes)

@@ -199,3 +199,17 @@ def build_models(
         write_replacing(run_tests(named, tests), f"{warehouse.rstrip('/')}/data_test_results")
     # Twelve small counts, computed now so the result does not re-run the build.
     return spark.createDataFrame(out.collect(), out.schema)
+
+
+def model_counts_sql(raw_ctes: str = "") -> str:
+    """Reference SQL of ``build_models``' output: each model's row count.
+
+    ``raw_ctes`` may define ``arrivals_raw``, ``line_status_raw`` and
+    ``stop_points_raw`` (``name AS (...)``, comma separated) in place of the tables.
+    """
+    names = [n for n in MODEL_NAMES]
+    ctes = [f"{d} AS ({MODEL_SQL[d][0].strip()})" for d in _ordered_deps(names)]
+    if raw_ctes:
+        ctes.insert(0, raw_ctes)
+    body = "\nUNION ALL\n".join(f"SELECT '{n}' AS model, count(*) AS rows FROM {n}" for n in names)
+    return "WITH " + ",\n".join(ctes) + "\n" + body

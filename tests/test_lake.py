@@ -142,3 +142,27 @@ def test_retention_matches_sql(spark, data_dir):
 
     root = f"{data_dir}/odd"
     assert_same(spark_rows(jobs.retain_recent_landing(spark, root)), duckdb_rows(lake_mod.RETAIN_RECENT_SQL, root))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_loads_match_sql(spark, data_dir, scale):
+    from busflow import jobs
+    from tests.support import duckdb_rows
+
+    root = f"{data_dir}/{scale}"
+    assert_same(spark_rows(jobs.quarantine_bad_messages(spark, root)), duckdb_rows(loads.QUARANTINE_SQL, root))
+    lake = jobs._lake(spark, root)
+    counts = lake.scheduled_load()
+    assert_same(spark_rows(counts), duckdb_rows(loads.SCHEDULED_LOAD_SQL, root))
+    for feed in loads.FEEDS.values():
+        assert_same(spark_rows(lake.raw(feed.name)), duckdb_rows(loads.loaded_sql(feed), root))
+    assert_same(spark_rows(lake.landed().select("topic", "msg_partition", "msg_offset", "value")),
+                duckdb_rows(loads.LAND_MESSAGES_SQL, root))
+
+
+def test_full_refresh_matches_sql(spark, data_dir):
+    from busflow import jobs
+    from tests.support import duckdb_rows
+
+    root = f"{data_dir}/odd"
+    assert_same(spark_rows(jobs.full_refresh(spark, root)), duckdb_rows(jobs.full_refresh_sql(), root))

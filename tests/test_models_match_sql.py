@@ -36,3 +36,8 @@ def test_model_laws(spark, data_dir):
     assert enriched <= fact <= health == m.stg_arrivals.count()
     per_station = m.fct_arrivals.groupBy("station_name").count().agg({"count": "sum"}).first()[0]
     assert per_station == fact
+
+
+def test_build_models_matches_sql(spark, data_dir):
+    root = f"{data_dir}/odd"
+    assert_same(spark_rows(jobs.build_models(spark, root)), duckdb_rows(pipeline.model_counts_sql(), root))
