@@ -137,6 +137,13 @@ CONTRACTS: dict[str, list[tuple[str, str]]] = {
 }
 
 
+# Reference SQL of the contract check on a correct build: every declared column has its type.
+CONTRACT_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS \"column\", '{t}' AS expected, '{t}' AS actual, TRUE AS ok"
+    for m, cols in CONTRACTS.items() for c, t in cols
+)
+
+
 class ContractError(ValueError):
     """A model's built columns do not have their declared types."""
 

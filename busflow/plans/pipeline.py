@@ -49,6 +49,8 @@ MODEL_SQL: dict[str, tuple[str, tuple[str, ...]]] = {
     "line_delays": (reports.LINE_DELAYS_SQL, ("int_line_health",)),
     "line_delays_hourly": (reports.LINE_DELAYS_HOURLY_SQL, ("int_line_health",)),
     "average_wait_by_line": (reports.AVERAGE_WAIT_BY_LINE_SQL, ("stg_arrivals", "stg_line_status")),
+    "average_delay_per_line": (reports.AVERAGE_DELAY_PER_LINE_SQL, ("stg_line_status",)),
+    "station_congestion_index": (reports.STATION_CONGESTION_INDEX_SQL, ("int_arrivals_enriched",)),
 }
 
 
@@ -66,7 +68,11 @@ def model_sql(name: str, body: str | None = None, deps: tuple[str, ...] | None =
     body = MODEL_SQL[name][0] if body is None else body
     deps = MODEL_SQL[name][1] if deps is None else deps
     ctes = [f"{d} AS ({MODEL_SQL[d][0].strip()})" for d in _ordered_deps(deps)]
-    return ("WITH " + ",\n".join(ctes) + "\n" if ctes else "") + body.strip()
+    body = body.strip()
+    if body[:5].upper() == "WITH ":
+        # The body's own common table expressions join the list after its dependencies.
+        return "WITH " + ",\n".join([*ctes, body[5:]])
+    return ("WITH " + ",\n".join(ctes) + "\n" if ctes else "") + body
 
 
 class Models:
@@ -207,7 +213,7 @@ def model_counts_sql(raw_ctes: str = "") -> str:
     ``raw_ctes`` may define ``arrivals_raw``, ``line_status_raw`` and
     ``stop_points_raw`` (``name AS (...)``, comma separated) in place of the tables.
     """
-    names = [n for n in MODEL_NAMES]
+    names = list(MODEL_NAMES)
     ctes = [f"{d} AS ({MODEL_SQL[d][0].strip()})" for d in _ordered_deps(names)]
     if raw_ctes:
         ctes.insert(0, raw_ctes)

@@ -116,16 +116,17 @@ def average_delay_per_line(arrivals_raw: DataFrame, stg_status: DataFrame) -> Da
         F.max_by("expectedArrival", rank).alias("last_expected"),
         F.count(F.lit(1)).alias("readings"),
     )
+    # Delays are averaged in whole microseconds, whose sums are exact, then shown in seconds.
     delay = F.unix_micros("last_expected") - F.unix_micros("first_expected")
     status = sized(stg_status.select("line_id", "status_severity", "severity_description"))
     return (
-        per_prediction.withColumn("delay_seconds", delay / F.lit(1_000_000))
+        per_prediction.withColumn("delay_micros", delay)
         .groupBy("line_id")
         .agg(
             F.count(F.lit(1)).alias("num_predictions"),
             F.count(F.when(F.col("readings") > 1, True)).alias("num_reread"),
-            F.avg("delay_seconds").alias("avg_delay_seconds"),
-            F.max("delay_seconds").alias("max_delay_seconds"),
+            (F.avg("delay_micros") / F.lit(1_000_000)).alias("avg_delay_seconds"),
+            (F.max("delay_micros") / F.lit(1_000_000)).alias("max_delay_seconds"),
         )
         .join(status, "line_id")
     )
@@ -205,3 +206,36 @@ SELECT a.line_id, count(*) AS num_arrivals, avg(a.time_to_station) AS avg_time_t
 FROM stg_arrivals a JOIN stg_line_status l ON a.line_id = l.line_id
 GROUP BY a.line_id
 """
+
+AVERAGE_DELAY_PER_LINE_SQL = """
+WITH r AS (SELECT * FROM arrivals_raw WHERE id IS NOT NULL AND timing_read IS NOT NULL),
+p AS (
+  SELECT id, lineId, expectedArrival, count(*) OVER (PARTITION BY id) AS readings,
+         row_number() OVER (PARTITION BY id ORDER BY timing_read, ingest_seq) AS first_rank,
+         row_number() OVER (PARTITION BY id ORDER BY timing_read DESC, ingest_seq DESC) AS last_rank
+  FROM r
+),
+f AS (SELECT id, lineId AS line_id, expectedArrival AS first_expected, readings FROM p WHERE first_rank = 1),
+l AS (SELECT id, expectedArrival AS last_expected FROM p WHERE last_rank = 1),
+d AS (
+  SELECT f.line_id, f.readings, epoch_us(l.last_expected) - epoch_us(f.first_expected) AS delay_micros
+  FROM f JOIN l USING (id)
+),
+a AS (
+  SELECT line_id, count(*) AS num_predictions, count(*) FILTER (WHERE readings > 1) AS num_reread,
+         avg(delay_micros) / 1000000.0 AS avg_delay_seconds, max(delay_micros) / 1000000.0 AS max_delay_seconds
+  FROM d GROUP BY line_id
+)
+SELECT a.*, s.status_severity, s.severity_description FROM a JOIN stg_line_status s USING (line_id)
+"""
+
+STATION_CONGESTION_INDEX_SQL = """
+WITH ps AS (
+  SELECT naptan_id, min(common_name) AS common_name, count(*) AS num_arrivals,
+         count(DISTINCT line_id) AS num_lines, count(DISTINCT vehicle_id) AS num_vehicles,
+         avg(time_to_station) AS avg_time_to_station_seconds,
+         avg(CASE WHEN status_severity <> 10 THEN 1.0 ELSE 0.0 END) AS disrupted_share
+  FROM int_arrivals_enriched GROUP BY naptan_id
+)
+SELECT *, num_arrivals / (SELECT avg(num_arrivals) FROM ps) AS congestion_index FROM ps
+"""
