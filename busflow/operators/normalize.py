@@ -62,9 +62,13 @@ def as_struct(v: Column, ddl: str) -> Column:
     return F.try_variant_get(v, "$", ddl)
 
 
-def explode_elements(df: DataFrame, body_col: str, keep: list[str], pos: str = "pos") -> DataFrame:
-    """One row per element of the JSON array held in ``body_col``, with its 0-based position."""
-    return df.select(*keep, F.posexplode(as_array(parse_body(F.col(body_col)))).alias(pos, "element"))
+def explode_objects(arr: Column, ddl: str) -> Column:
+    """``posexplode`` of a VARIANT array with every element cast to the struct ``ddl``.
+
+    The cast happens inside the array, before the explode, so each element is
+    cast once; non-object elements become NULL and keep their position.
+    """
+    return F.posexplode(F.transform(arr, lambda x: as_struct(x, ddl)))
 
 
 def ingest_arrivals(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -76,10 +80,9 @@ def ingest_arrivals(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
     fields to ''.  Instants stay text as sent.  ``carry`` names response columns to keep.
     """
     keep = ["response_id", *carry]
-    elements = explode_elements(responses.where(F.col("feed") == "arrivals"), "body", keep)
-    p = elements.select(*keep, "pos", as_struct(F.col("element"), PREDICTION_DDL).alias("p")).where(
-        F.col("p").isNotNull()
-    )
+    arrivals = responses.where(F.col("feed") == "arrivals")
+    p = arrivals.select(*keep, explode_objects(as_array(parse_body(F.col("body"))), PREDICTION_DDL).alias("pos", "p"))
+    p = p.where(F.col("p").isNotNull())
     out = [F.col("response_id"), F.col("pos").cast("int").alias("pos")]
     for name in schemas.ARRIVAL_NAMES:
         src = F.col(f"p.timing.{name[len('timing_'):]}") if name.startswith("timing_") else F.col(f"p.`{name}`")
@@ -102,20 +105,13 @@ def ingest_line_status(responses: DataFrame, carry: tuple[str, ...] = ()) -> Dat
     ``carry`` names response columns to keep.
     """
     keep = ["response_id", *carry]
-    r = responses.where(F.col("feed") == "line_status").select(*keep, parse_body(F.col("body")).alias("v"))
-    lines = F.coalesce(
-        as_array(F.col("v")),
-        F.when(as_struct(F.col("v"), STATUS_LINE_DDL).isNotNull(), F.array(F.col("v"))),
-    )
-    per_line = r.select(*keep, F.posexplode(lines).alias("line_pos", "line_v"))
-    per_line = per_line.select(
-        *keep, "line_pos", as_struct(F.col("line_v"), STATUS_LINE_DDL).alias("line")
-    ).where(F.col("line").isNotNull())
+    r = with_parsed(responses.where(F.col("feed") == "line_status"), "body", "v")
+    lines = F.coalesce(as_array(F.col("v")), F.when(is_object(F.col("v")), F.array(F.col("v"))))
+    per_line = r.select(*keep, explode_objects(lines, STATUS_LINE_DDL).alias("line_pos", "line"))
+    per_line = per_line.where(F.col("line").isNotNull())
     per_status = per_line.select(
-        *keep, "line_pos", "line", F.posexplode(F.col("line.lineStatuses")).alias("status_pos", "st_v")
-    )
-    per_status = per_status.select(
-        *keep, "line_pos", "status_pos", "line", as_struct(F.col("st_v"), STATUS_ELEMENT_DDL).alias("st")
+        *keep, "line_pos", "line",
+        explode_objects(F.col("line.lineStatuses"), STATUS_ELEMENT_DDL).alias("status_pos", "st"),
     ).where(F.col("st").isNotNull())
     return per_status.select(
         "response_id", F.col("line_pos").cast("int"), F.col("status_pos").cast("int"),
@@ -132,10 +128,9 @@ def stop_listings(responses: DataFrame) -> DataFrame:
     """Every stop object of the successful stop-list responses, with the capture
     (``poll_id``) and the listing's rank (``fetched_at``, ``response_id``, ``pos``)."""
     ok = responses.where((F.col("feed") == "stop_points") & (F.col("status_code") == 200))
-    elements = explode_elements(ok, "body", ["poll_id", "fetched_at", "response_id"])
-    return elements.select(
-        "poll_id", "fetched_at", "response_id", "pos", as_struct(F.col("element"), STOP_DDL).alias("s")
-    ).where(F.col("s").isNotNull()).select("poll_id", "fetched_at", "response_id", "pos", "s.*")
+    keep = ["poll_id", "fetched_at", "response_id"]
+    stops = ok.select(*keep, explode_objects(as_array(parse_body(F.col("body"))), STOP_DDL).alias("pos", "s"))
+    return stops.where(F.col("s").isNotNull()).select(*keep, "pos", "s.*")
 
 
 def ingest_stop_points(responses: DataFrame) -> DataFrame:

@@ -87,8 +87,10 @@ class KeyedStore:
 
     def merge(self, batch: DataFrame) -> int:
         """Merge ``batch`` into the store and return the new version number."""
-        incoming = keep_one(self.prepare(batch), [self.key], self.rank(), self.pick).withColumn(BUCKET, self._bucket())
-        touched = {r[0] for r in incoming.select(BUCKET).distinct().collect()}
+        prepared = self.prepare(batch)
+        # The touched buckets follow from the keys alone; at most ``buckets`` values reach the driver.
+        touched = {r[0] for r in prepared.select(self._bucket().alias(BUCKET)).distinct().collect()}
+        incoming = keep_one(prepared, [self.key], self.rank(), self.pick).withColumn(BUCKET, self._bucket())
         latest = self._latest()
         version = max(latest.values(), default=-1) + 1
         if not touched:
