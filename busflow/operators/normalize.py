@@ -356,3 +356,23 @@ SELECT topic, poll_id, count(*) AS n FROM (
   SELECT 'stop-points-feed' AS topic, poll_id FROM ({INGEST_STOP_POINTS_SQL}) p
 ) GROUP BY topic, poll_id
 """
+
+
+def _decode_field_sql(name: str, typ) -> str:
+    text = f"json_extract_string(value, '$.\"{name}\"')"
+    return f"CAST({text} AS BIGINT) AS \"{name}\"" if typ == schemas.L else f"{text} AS \"{name}\""
+
+
+def _integer_ok_sql(name: str) -> str:
+    kind = f"json_type(value, '$.\"{name}\"')"
+    return f"({kind} IS NULL OR {kind} IN ('NULL', 'BIGINT', 'UBIGINT'))"
+
+
+DECODE_ARRIVAL_MESSAGES_SQL = f"""
+SELECT msg_partition, msg_offset, {", ".join(_decode_field_sql(n, t) for n, t in schemas.ARRIVAL_FIELDS)}
+FROM feed_messages
+WHERE topic = '{schemas.ARRIVALS_TOPIC}'
+  AND CASE WHEN coalesce(json_valid(value), FALSE) AND json_type(value) = 'OBJECT'
+           THEN coalesce({" AND ".join(_integer_ok_sql(n) for n in schemas.ARRIVAL_INTEGERS)}, FALSE)
+           ELSE FALSE END
+"""

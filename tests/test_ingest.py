@@ -153,3 +153,12 @@ def test_request_urls_match_sql(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     expected = duckdb_rows(fetch.request_urls_sql(normalize.LINE_CATALOG_SQL), root)
     assert_same(spark_rows(jobs.request_urls(spark, root)), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_decode_matches_sql(spark, data_dir, scale):
+    from tests.support import duckdb_rows
+
+    root = f"{data_dir}/{scale}"
+    assert_same(spark_rows(jobs.decode_arrival_messages(spark, root)),
+                duckdb_rows(normalize.DECODE_ARRIVAL_MESSAGES_SQL, root))
