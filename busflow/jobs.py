@@ -8,11 +8,16 @@ session's shared folder (``spark.checkpoint.dir``), in a folder of their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from busflow.operators import quality
-from busflow.plans import data_tests, reports
-from busflow.plans.pipeline import Models, build_models as _build_models
+from busflow.operators import normalize, quality
+from busflow.plans import data_tests, loads, producer, reports
+from busflow.plans.lake import Lake, retain_recent
+from busflow.plans.pipeline import Models, model_counts_sql
+from busflow.plans.pipeline import build_models as _build_models
 from busflow.session import prepare, run_dir
+from busflow.sources import fetch
+from busflow.sources.tables import read_table, stream_table, write_replacing
 
 
 def _models(spark: SparkSession, root: str) -> Models:
@@ -23,120 +28,142 @@ def _models(spark: SparkSession, root: str) -> Models:
 # --- staged, intermediate and mart models ------------------------------------
 
 def stg_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Staged arrivals, exposed as the view ``stg_arrivals``: each prediction's earliest reading."""
     m = _models(spark, root)
     m.register_staged_views(spark)
     return spark.table("stg_arrivals")
 
 
 def stg_line_status(spark: SparkSession, root: str) -> DataFrame:
+    """Staged line status, exposed as the view ``stg_line_status``: each line's latest status."""
     m = _models(spark, root)
     m.register_staged_views(spark)
     return spark.table("stg_line_status")
 
 
 def stg_stop_points(spark: SparkSession, root: str) -> DataFrame:
+    """Staged stops, exposed as the view ``stg_stop_points``: one copy per stop id."""
     m = _models(spark, root)
     m.register_staged_views(spark)
     return spark.table("stg_stop_points")
 
 
 def int_arrivals_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Staged arrivals at known stops on lines with a status, with stop name, position and severity."""
     return _models(spark, root).int_arrivals_enriched
 
 
 def int_line_health(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged arrival with its line's current status (NULL when the line has none)."""
     return _models(spark, root).int_line_health
 
 
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Replace the stored table ``name`` with ``df`` in full and return what was stored."""
-    from busflow.sources.tables import write_replacing
-
     quality.enforce_contract(name, df)
     return spark.read.parquet(write_replacing(df, f"{run_dir(spark, 'warehouse')}/{name}"))
 
 
 def fct_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The arrivals fact, stored: staged arrivals on lines with a status, with that status."""
     return _stored(spark, "fct_arrivals", _models(spark, root).fct_arrivals)
 
 
 def dim_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The line dimension, stored: distinct line id and name pairs of enriched arrivals."""
     return _stored(spark, "dim_lines", _models(spark, root).dim_lines)
 
 
 def dim_stoppoints(spark: SparkSession, root: str) -> DataFrame:
+    """The stop dimension, stored: distinct stops with an enriched arrival."""
     return _stored(spark, "dim_stoppoints", _models(spark, root).dim_stoppoints)
 
 
 # --- reports -------------------------------------------------------------------
 
 def active_stops(spark: SparkSession, root: str) -> DataFrame:
+    """The ten stops with the most enriched arrivals, stored."""
     return _stored(spark, "active_stops", _models(spark, root).active_stops)
 
 
 def busiest_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The ten station names with the most fact rows, stored."""
     return _stored(spark, "busiest_stations", _models(spark, root).busiest_stations)
 
 
 def time_to_station(spark: SparkSession, root: str) -> DataFrame:
+    """The ten predictions with the longest mean wait, stored."""
     return _stored(spark, "time_to_station", _models(spark, root).time_to_station)
 
 
 def line_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose current status is delayed, with the status day, stored."""
     return _stored(spark, "line_delays", _models(spark, root).line_delays)
 
 
 def line_delays_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose current status is delayed, with the status hour."""
     return reports.line_delays(_models(spark, root).int_line_health, grain="hour")
 
 
 def arrivals_per_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched arrivals counted per stop."""
     return reports.arrivals_per_stop(_models(spark, root).int_arrivals_enriched)
 
 
 def arrivals_per_station(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows counted per station name."""
     return reports.arrivals_per_station(_models(spark, root).fct_arrivals)
 
 
 def average_wait(spark: SparkSession, root: str) -> DataFrame:
+    """Mean predicted wait per prediction over the whole fact."""
     return reports.average_wait(_models(spark, root).fct_arrivals)
 
 
 def average_wait_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """Mean predicted wait per line over staged arrivals on lines with a status."""
     m = _models(spark, root)
     return reports.average_wait_by_line(m.stg_arrivals, m.stg_line_status)
 
 
 def average_delay_per_line(spark: SparkSession, root: str) -> DataFrame:
+    """Mean slip of predicted arrival per line, from first to last reading."""
     m = _models(spark, root)
     return reports.average_delay_per_line(m.arrivals_raw, m.stg_line_status)
 
 
 def station_congestion_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per stop: arrivals relative to the mean stop, lines, vehicles, wait and disrupted share."""
     return reports.station_congestion_index(_models(spark, root).int_arrivals_enriched)
 
 
 def build_models(spark: SparkSession, root: str) -> DataFrame:
+    """Build all twelve models (stored marts and reports, staged views) and count their rows."""
     return _build_models(spark, _models(spark, root), run_dir(spark, "warehouse"))
 
 
 # --- data tests ----------------------------------------------------------------
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicated prediction ids of the staged arrivals."""
     return quality.check_unique(_models(spark, root).stg_arrivals, "trip_id")
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Staged arrivals without a prediction id."""
     return quality.check_not_null(_models(spark, root).stg_arrivals, "trip_id")
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Staged arrival directions other than inbound and outbound."""
     return quality.check_accepted_values(
         _models(spark, root).stg_arrivals, "direction", data_tests.ACCEPTED_DIRECTIONS
     )
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Freshness of the arrivals and line-status sources at the current time."""
     m = _models(spark, root)
     return quality.check_freshness({
         "arrivals_raw": (m.arrivals_raw, "timing_source"),
@@ -145,6 +172,7 @@ def source_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_check(spark: SparkSession, root: str) -> DataFrame:
+    """Declared against built column types of the fact and two reports."""
     m = _models(spark, root)
     built = {name: getattr(m, name) for name in quality.CONTRACTS}
     return quality.check_contracts(spark, built)
@@ -157,34 +185,42 @@ def _run(spark: SparkSession, root: str, tests) -> DataFrame:
 
 
 def test_stg_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The four data tests of the staged arrivals."""
     return _run(spark, root, data_tests.STG_ARRIVALS_TESTS)
 
 
 def test_stg_line_status(spark: SparkSession, root: str) -> DataFrame:
+    """Uniqueness and completeness of the staged line status key."""
     return _run(spark, root, data_tests.STG_LINE_STATUS_TESTS)
 
 
 def test_stg_stop_points(spark: SparkSession, root: str) -> DataFrame:
+    """Uniqueness and completeness of the staged stop key."""
     return _run(spark, root, data_tests.STG_STOP_POINTS_TESTS)
 
 
 def test_fct_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Uniqueness and completeness of the fact's key."""
     return _run(spark, root, data_tests.FCT_ARRIVALS_TESTS)
 
 
 def test_dim_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The tests of the line dimension."""
     return _run(spark, root, data_tests.DIM_LINES_TESTS)
 
 
 def test_dim_stoppoints(spark: SparkSession, root: str) -> DataFrame:
+    """Uniqueness and completeness of the stop dimension's key."""
     return _run(spark, root, data_tests.DIM_STOPPOINTS_TESTS)
 
 
 def test_report_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key tests of the three keyed reports."""
     return _run(spark, root, data_tests.REPORT_KEY_TESTS)
 
 
 def run_all_tests(spark: SparkSession, root: str) -> DataFrame:
+    """All 21 data tests of the models with their failure counts."""
     return _run(spark, root, data_tests.ALL_TESTS)
 
 
@@ -192,58 +228,46 @@ def run_all_tests(spark: SparkSession, root: str) -> DataFrame:
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    from busflow.sources.tables import read_table
-
     return read_table(spark, root, "api_responses")
 
 
 def line_catalog(spark: SparkSession, root: str) -> DataFrame:
-    from busflow.operators import normalize
-
+    """The first 100 lines of each catalogue response, by position."""
     return normalize.line_catalog(_responses(spark, root))
 
 
 def request_urls(spark: SparkSession, root: str) -> DataFrame:
-    from busflow.operators import normalize
-    from busflow.sources import fetch
-
+    """Arrivals and stop-list request addresses of the polled lines."""
     return fetch.request_urls(normalize.line_catalog(_responses(spark, root)))
 
 
 def ingest_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    from busflow.operators import normalize
-
+    """Flat 26-field arrival messages from the captured arrival responses."""
     return normalize.ingest_arrivals(_responses(spark, root))
 
 
 def ingest_line_status(spark: SparkSession, root: str) -> DataFrame:
-    from busflow.operators import normalize
-
+    """One 7-field message per status of each line in the captured status responses."""
     return normalize.ingest_line_status(_responses(spark, root))
 
 
 def ingest_stop_points(spark: SparkSession, root: str) -> DataFrame:
-    from busflow.operators import normalize
-
+    """One 5-field stop message per stop and capture, first listing kept."""
     return normalize.ingest_stop_points(_responses(spark, root))
 
 
 def ingest_all_feeds(spark: SparkSession, root: str) -> DataFrame:
-    from busflow.plans import producer
-
+    """Every message the producer publishes, as (topic, value)."""
     return producer.all_feeds(_responses(spark, root))
 
 
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
-    from busflow.plans import producer
-
+    """Messages per topic and poll."""
     return producer.batch_counts(producer.published_messages(_responses(spark, root)))
 
 
 def decode_arrival_messages(spark: SparkSession, root: str) -> DataFrame:
-    from busflow.operators import normalize
-    from busflow.sources.tables import read_table
-
+    """Arrival messages decoded back into their 26 fields, instants as text."""
     prepare(spark)
     return normalize.decode_arrival_messages(read_table(spark, root, "feed_messages"))
 
@@ -252,9 +276,6 @@ def decode_arrival_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def _lake(spark: SparkSession, root: str, feeds: tuple[str, ...] = ()):
     """A fresh lake with every feed message of ``root`` landed and ``feeds`` loaded."""
-    from busflow.plans.lake import Lake
-    from busflow.sources.tables import stream_table
-
     prepare(spark)
     lake = Lake(spark, run_dir(spark, "lake"))
     lake.land(stream_table(spark, root, "feed_messages"))
@@ -264,25 +285,27 @@ def _lake(spark: SparkSession, root: str, feeds: tuple[str, ...] = ()):
 
 
 def land_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Land every feed message as NDJSON and read the landed records back."""
     return _lake(spark, root).landed().select("topic", "msg_partition", "msg_offset", "value")
 
 
 def load_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Land the feed messages and load the arrivals history from them."""
     return _lake(spark, root, ("arrivals",)).raw("arrivals")
 
 
 def load_line_status(spark: SparkSession, root: str) -> DataFrame:
+    """Land the feed messages and load the line-status snapshot from them."""
     return _lake(spark, root, ("line_status",)).raw("line_status")
 
 
 def load_stop_points(spark: SparkSession, root: str) -> DataFrame:
+    """Land the feed messages and load the stop snapshot from them."""
     return _lake(spark, root, ("stop_points",)).raw("stop_points")
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
-    from busflow.plans import loads
-    from busflow.sources.tables import read_table
-
+    """Feed messages that fail their feed's fixed schema."""
     prepare(spark)
     return loads.quarantined_messages(read_table(spark, root, "feed_messages")).select(
         "topic", "msg_partition", "msg_offset", "value", "landed_at"
@@ -290,19 +313,19 @@ def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scheduled_load(spark: SparkSession, root: str) -> DataFrame:
+    """Land the feed messages, run the three loads once and count loaded and quarantined rows."""
     return _lake(spark, root).scheduled_load()
 
 
 def retire_loaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """Land and load the feed messages, then list the landed files and whether they are retired."""
     lake = _lake(spark, root)
     lake.scheduled_load()
     return lake.retired_files()
 
 
 def retain_recent_landing(spark: SparkSession, root: str) -> DataFrame:
-    from busflow.plans.lake import retain_recent
-    from busflow.sources.tables import read_table
-
+    """Landed messages younger than 90 days at the newest landing."""
     prepare(spark)
     return retain_recent(read_table(spark, root, "feed_messages"))
 
@@ -311,14 +334,13 @@ def lake_models(lake) -> Models:
     """Models over the raw tables a lake's loads maintain.  The landing order of a
     record, (msg_partition, msg_offset), stands in for ``ingest_seq``."""
     def raw(feed: str) -> DataFrame:
-        from pyspark.sql import functions as F
-
         return lake.raw(feed).withColumn("ingest_seq", F.struct("msg_partition", "msg_offset"))
 
     return Models(raw("arrivals"), raw("line_status"), raw("stop_points"))
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Land, load, build every model and run every data test; count each model's rows."""
     lake = _lake(spark, root)
     lake.scheduled_load()
     return _build_models(spark, lake_models(lake), f"{lake.root}/warehouse", tests=data_tests.ALL_TESTS)
@@ -327,9 +349,6 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh_sql() -> str:
     """Reference SQL of :func:`full_refresh`: model counts over the loaded tables,
     with the landing order (msg_partition, msg_offset) as the load order."""
-    from busflow.plans import loads
-    from busflow.plans.pipeline import model_counts_sql
-
     raw = {"arrivals_raw": "arrivals", "line_status_raw": "line_status", "stop_points_raw": "stop_points"}
     ctes = ",\n".join(
         f"{table} AS (SELECT *, struct_pack(msg_partition := msg_partition, msg_offset := msg_offset) AS ingest_seq "
