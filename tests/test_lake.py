@@ -166,3 +166,34 @@ def test_full_refresh_matches_sql(spark, data_dir):
 
     root = f"{data_dir}/odd"
     assert_same(spark_rows(jobs.full_refresh(spark, root)), duckdb_rows(jobs.full_refresh_sql(), root))
+
+
+def test_load_rules_on_hand_built_messages(spark):
+    # Made-up landed messages for the test, one per rule.
+    t = dt.datetime(2026, 9, 1)
+    rows = [
+        ("arrivals-feed", 0, 0, '{"id":"a","timeToStation":7,"timing_read":""}', t, "x"),
+        ("arrivals-feed", 0, 1, '{"id":"b","timing_read":"soon"}', t, "x"),
+        ("arrivals-feed", 0, 2, '{"id":"c","timeToStation":10.0}', t, "x"),
+        ("arrivals-feed", 0, 3, '{"id":"d","timeToStation":"7"}', t, "x"),
+        ("arrivals-feed", 0, 4, '{"id":"e"', t, "x"),
+        ("arrivals-feed", 0, 5, '[{"id":"f"}]', t, "x"),
+        ("arrivals-feed", 0, 6, '{"id":"g","lineId":12,"extra":true,"timestamp":"2026-09-01T10:00:00.123456Z"}', t, "x"),
+        ("line-status-feed", 1, 0, '{"id":"L1","statusSeverity":"10"}', t, "x"),
+        ("line-status-feed", 1, 1, '{"id":"L2","statusSeverity":0,"created":"n/a"}', t, "x"),
+        ("line-status-feed", 1, 2, '{"id":"L3","statusSeverity":10,"created":"2026-09-01T10:00:00Z"}', t, "x"),
+        ("stop-points-feed", 2, 0, '{"naptanId":"S1","lat":"51.5","lon":0}', t, "x"),
+        ("stop-points-feed", 2, 1, '{"naptanId":"S2","lat":51,"lon":-0.25}', t, "x"),
+    ]
+    lake = Lake(spark, run_dir(spark, "test-load-rules"))
+    src = run_dir(spark, "test-load-rules-src")
+    spark.createDataFrame(rows, MSG_SCHEMA).write.parquet(f"{src}/part=0")
+    lake.land(spark.readStream.schema(MSG_SCHEMA).parquet(src))
+    counts = {r.feed: (r.loaded, r.quarantined) for r in lake.scheduled_load().collect()}
+    assert counts == {"arrivals": (2, 5), "line_status": (1, 2), "stop_points": (1, 1)}
+    arrivals = {r.id: r for r in lake.raw("arrivals").collect()}
+    assert arrivals["a"].timing_read is None and arrivals["a"].timeToStation == 7
+    assert arrivals["g"].lineId == "12" and arrivals["g"].timestamp == dt.datetime(2026, 9, 1, 10, 0, 0, 123456)
+    assert [r.id for r in lake.raw("line_status").collect()] == ["L3"]
+    assert [(r.naptanId, r.lat, r.lon) for r in lake.raw("stop_points").collect()] == [("S2", 51.0, -0.25)]
+    assert sorted(r.msg_offset for r in lake.quarantine("arrivals").collect()) == [1, 2, 3, 4, 5]
