@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from busflow.functions.columns import minutes_between, truncate_to
 from busflow.operators.joins import sized
+from busflow.session import shared_root
 
 # Status severity the delay report treats as "delayed".
 DELAY_SEVERITY = 0
@@ -151,7 +152,10 @@ def station_congestion_index(enriched: DataFrame) -> DataFrame:
             "disrupted_share"
         ),
     )
-    # One scalar: the mean arrivals per stop, computed by a global aggregate.
+    # The per-stop table (one row per stop) is checkpointed so the enriched
+    # arrivals are aggregated once for both the mean and the result.
+    shared_root(enriched.sparkSession)
+    per_stop = per_stop.checkpoint(eager=True)
     mean_arrivals = per_stop.agg(F.avg("num_arrivals")).first()[0]
     return per_stop.withColumn(
         "congestion_index", F.col("num_arrivals") / F.lit(mean_arrivals if mean_arrivals else None)
