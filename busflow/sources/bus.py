@@ -17,15 +17,25 @@ from busflow import schemas
 TOPICS = [schemas.ARRIVALS_TOPIC, schemas.STATUS_TOPIC, schemas.STOPS_TOPIC]
 
 
+# Messages per micro-batch; bounds the largest group a landing batch can hand to one task.
+MAX_OFFSETS_PER_TRIGGER = 5_000_000
+
+
 def read_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str] = TOPICS,
-                starting_offsets: str = "earliest") -> DataFrame:
+                starting_offsets: str = "earliest",
+                max_offsets_per_trigger: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
     """Stream every message of ``topics``, all partitions, as
-    ``(topic, msg_partition, msg_offset, value, landed_at)``."""
+    ``(topic, msg_partition, msg_offset, value, landed_at)``.
+
+    Micro-batches hold at most ``max_offsets_per_trigger`` messages, so a
+    backlog is worked off in bounded steps.
+    """
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         .load()
     )
     return raw.select(
