@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from busflow.operators import normalize, quality
 from busflow.plans import data_tests, loads, producer, reports
 from busflow.plans.lake import Lake, retain_recent
-from busflow.plans.pipeline import Models, model_counts_sql
+from busflow.plans.pipeline import Models, model_counts_sql, with_stored_arrivals
 from busflow.plans.pipeline import build_models as _build_models
 from busflow.session import prepare, run_dir
 from busflow.sources import fetch
@@ -179,8 +179,12 @@ def contract_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, root: str, tests) -> DataFrame:
+    """Run ``tests``; when several tested models read the staged arrivals, the
+    history is deduplicated once for all of them."""
     m = _models(spark, root)
     names = {t.model for t in tests}
+    if len(names - {"stg_line_status", "stg_stop_points"}) > 1:
+        m = with_stored_arrivals(spark, m, run_dir(spark, "tests"))
     return quality.run_tests({n: m.model(n) for n in names}, tests)
 
 

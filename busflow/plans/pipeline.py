@@ -160,6 +160,18 @@ class Models:
             staging.as_view(spark, self.model(name), name)
 
 
+def with_stored_arrivals(spark: SparkSession, m: Models, folder: str) -> Models:
+    """``m`` with its staged arrivals written once to ``folder`` and read back.
+
+    Jobs that read several models (a full build, a test run) would otherwise
+    deduplicate the arrivals history once per model; the stored copy is read
+    with column pruning by each of them and cuts their lineage, so a lost
+    executor does not send them back to the raw history.
+    """
+    staged = spark.read.parquet(write_replacing(m.stg_arrivals, f"{folder.rstrip('/')}/stg_arrivals"))
+    return m.using(stg_arrivals=staged)
+
+
 def build_models(
     spark: SparkSession, m: Models, warehouse: str, contracts: bool = True, tests=None
 ) -> DataFrame:
@@ -170,19 +182,15 @@ def build_models(
     full (a new build of the table, see :func:`busflow.sources.tables.write_replacing`),
     after their declared column types are checked (a failing contract stops
     the build before anything of that model is written).  The staged arrivals
-    feed six models, so they are checkpointed once to the shared checkpoint
-    folder, which also cuts their lineage so a lost executor does not send the
-    build back to the raw history; the reports over the fact read the stored
-    fact back.  With ``tests`` (a list of data tests) their results are
+    feed six models, so they are written once (:func:`with_stored_arrivals`)
+    instead of deduplicating the history six times; the reports over the fact
+    read the stored fact back.  With ``tests`` (a list of data tests) their results are
     stored as ``data_test_results`` next to the models.
     """
     from busflow.operators.quality import enforce_contract
-    from busflow.session import shared_root
 
     m.register_staged_views(spark)
-    shared_root(spark)
-    staged = m.stg_arrivals.checkpoint(eager=True)
-    built = m.using(stg_arrivals=staged)
+    built = with_stored_arrivals(spark, m, f"{warehouse.rstrip('/')}/_work")
     stored: dict[str, DataFrame] = {}
     for name in STORED_MODELS:
         df = built.model(name)
