@@ -197,3 +197,17 @@ def test_load_rules_on_hand_built_messages(spark):
     assert [r.id for r in lake.raw("line_status").collect()] == ["L3"]
     assert [(r.naptanId, r.lat, r.lon) for r in lake.raw("stop_points").collect()] == [("S2", 51.0, -0.25)]
     assert sorted(r.msg_offset for r in lake.quarantine("arrivals").collect()) == [1, 2, 3, 4, 5]
+
+
+def test_snapshot_spans_all_micro_batches_of_a_run(spark, data_dir):
+    root = f"{data_dir}/odd"
+    lake = Lake(spark, run_dir(spark, "test-lake-small-batches"), max_files_per_trigger=7)
+    lake.land(stream_table(spark, root, "feed_messages"))
+    run_id = loads.new_run_id()
+    query = lake.start_load("line_status", run_id)
+    query.awaitTermination()
+    assert len(query.recentProgress) > 1
+    expected = spark.read.parquet(f"{root}/feed_messages.parquet").where("topic = 'line-status-feed'")
+    loaded = lake.raw("line_status").count()
+    assert loaded + lake.quarantine("line_status").count() == expected.count()
+    assert loaded == loads.run_counts(spark, lake.table("line_status"), run_id)[0]
