@@ -22,8 +22,9 @@ def resolve_late_arrivals(stream: DataFrame, changelog: str, checkpoint: str, av
     )
 
 
-def resolved_arrivals(spark: SparkSession, changelog: str) -> DataFrame:
-    return keyed.current(spark, changelog, ["trip_id"], staging.STAGED_ARRIVAL_COLUMNS)
+def resolved_arrivals(spark: SparkSession, changelog: str, base: str | None = None) -> DataFrame:
+    """The current table of the stream's changelog (from a compacted ``base`` when given)."""
+    return keyed.current(spark, changelog, ["trip_id"], staging.STAGED_ARRIVAL_COLUMNS, base)
 
 
 def latest_line_status(stream: DataFrame, changelog: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -34,8 +35,9 @@ def latest_line_status(stream: DataFrame, changelog: str, checkpoint: str, avail
     )
 
 
-def current_line_status(spark: SparkSession, changelog: str) -> DataFrame:
-    return keyed.current(spark, changelog, ["line_id"], staging.STAGED_STATUS_COLUMNS)
+def current_line_status(spark: SparkSession, changelog: str, base: str | None = None) -> DataFrame:
+    """The current table of the stream's changelog (from a compacted ``base`` when given)."""
+    return keyed.current(spark, changelog, ["line_id"], staging.STAGED_STATUS_COLUMNS, base)
 
 
 def arrivals_enriched(
@@ -65,8 +67,9 @@ def arrivals_enriched(
     )
 
 
-def current_enriched(spark: SparkSession, changelog: str) -> DataFrame:
-    return keyed.current(spark, changelog, ["trip_id"], models.ENRICHED_COLUMNS)
+def current_enriched(spark: SparkSession, changelog: str, base: str | None = None) -> DataFrame:
+    """The current table of the stream's changelog (from a compacted ``base`` when given)."""
+    return keyed.current(spark, changelog, ["trip_id"], models.ENRICHED_COLUMNS, base)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, partition_by=()) -> StreamingQuery:
@@ -110,5 +113,6 @@ def batch_counts(responses: DataFrame, changelog: str, checkpoint: str, availabl
     return w.start()
 
 
-def current_batch_counts(spark: SparkSession, changelog: str) -> DataFrame:
-    return keyed.current(spark, changelog, ["topic", "poll_id"], ["topic", "poll_id", "n"])
+def current_batch_counts(spark: SparkSession, changelog: str, base: str | None = None) -> DataFrame:
+    """The current table of the stream's changelog (from a compacted ``base`` when given)."""
+    return keyed.current(spark, changelog, ["topic", "poll_id"], ["topic", "poll_id", "n"], base)

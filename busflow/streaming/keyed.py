@@ -21,7 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.errors import AnalysisException
+
 from busflow.operators.dedup import keep_one, keep_one_aggregate
+from busflow.sources.tables import read_current, write_replacing
 
 BATCH_COLUMN = "__batch_id"
 # State store kept on local disk and checkpointed incrementally, suited to one
@@ -62,10 +65,38 @@ def start_keyed(
     return writer.start()
 
 
-def current(spark: SparkSession, changelog: str, keys: list[str], schema_columns: list[str]) -> DataFrame:
-    """The current table: the newest changelog row of every key, tombstones dropped."""
+def _newest(spark: SparkSession, changelog: str, keys: list[str], base: str | None) -> DataFrame:
+    """Newest row per key (tombstones included) over the base and the later changelog."""
     log = spark.read.parquet(changelog)
-    newest = keep_one(log, keys, [F.col(BATCH_COLUMN)], "max")
-    if DELETED_COLUMN in log.columns:
-        newest = newest.where(~F.col(DELETED_COLUMN))
+    if base is not None:
+        try:
+            compacted = read_current(spark, base)
+        except AnalysisException:
+            compacted = None
+        if compacted is not None:
+            upto = compacted.agg(F.max(BATCH_COLUMN)).first()[0]
+            log = compacted.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(upto)), allowMissingColumns=True)
+    return keep_one(log, keys, [F.col(BATCH_COLUMN)], "max")
+
+
+def compact(spark: SparkSession, changelog: str, keys: list[str], base: str) -> str:
+    """Write the newest row of every key as a new build of ``base``.
+
+    Later reads start from the base and only read the changelog batches after
+    it, so their cost follows the number of keys and recent changes rather than
+    every change ever logged.  Run it now and then, while or after the stream
+    runs; nothing is deleted.
+    """
+    return write_replacing(_newest(spark, changelog, keys, base), base)
+
+
+def current(spark: SparkSession, changelog: str, keys: list[str], schema_columns: list[str],
+            base: str | None = None) -> DataFrame:
+    """The current table: the newest row of every key, tombstones dropped.
+
+    With ``base`` (see :func:`compact`) only the changelog after it is read.
+    """
+    newest = _newest(spark, changelog, keys, base)
+    if DELETED_COLUMN in newest.columns:
+        newest = newest.where(~F.coalesce(F.col(DELETED_COLUMN), F.lit(False)))
     return newest.select(*schema_columns)

@@ -117,3 +117,21 @@ def test_ingest_streams_equal_batch(spark, data_dir):
                 spark_rows(normalize.ingest_line_status(responses)))
     assert_same(spark_rows(sjobs.current_batch_counts(spark, f"{work}/bc")),
                 spark_rows(producer.batch_counts(producer.published_messages(responses))))
+
+
+def test_compacted_reads_equal_full_changelog_reads(spark):
+    from busflow.streaming import keyed
+
+    work = run_dir(spark, "test-compact")
+    src = f"{work}/src"
+    _write(spark, src, "part=1", [_arrival("a", T0 + dt.timedelta(minutes=5), 1), _arrival("b", T0, 2)], schemas.ARRIVALS_RAW)
+    _write(spark, src, "part=2", [_arrival("a", T0, 3)], schemas.ARRIVALS_RAW)
+    sjobs.resolve_late_arrivals(_stream(spark, src, schemas.ARRIVALS_RAW), f"{work}/log", f"{work}/ck").awaitTermination()
+    keyed.compact(spark, f"{work}/log", ["trip_id"], f"{work}/base")
+    _write(spark, src, "part=3", [_arrival("b", None, 4), _arrival("c", T0, 5)], schemas.ARRIVALS_RAW)
+    sjobs.resolve_late_arrivals(_stream(spark, src, schemas.ARRIVALS_RAW), f"{work}/log", f"{work}/ck").awaitTermination()
+    full = keyed.current(spark, f"{work}/log", ["trip_id"], staging.STAGED_ARRIVAL_COLUMNS)
+    based = keyed.current(spark, f"{work}/log", ["trip_id"], staging.STAGED_ARRIVAL_COLUMNS, base=f"{work}/base")
+    assert_same(spark_rows(based), spark_rows(full))
+    everything = spark.read.schema(schemas.ARRIVALS_RAW).parquet(src)
+    assert_same(spark_rows(based), spark_rows(staging.stage_arrivals(everything)))
