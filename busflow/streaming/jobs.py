@@ -14,11 +14,12 @@ from busflow.plans.producer import message_keys_streaming
 from busflow.streaming import keyed
 
 
-def resolve_late_arrivals(stream: DataFrame, changelog: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def resolve_late_arrivals(stream: DataFrame, changelog: str, checkpoint: str, available_now: bool = True,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Keep each prediction's earliest reading (staged) as the history streams in."""
     return keyed.start_keyed(
         stream.drop("tripId"), ["id"], staging.arrival_rank(), "min", changelog, checkpoint,
-        transform=staging.rename_arrivals, available_now=available_now,
+        transform=staging.rename_arrivals, available_now=available_now, state_partitions=state_partitions,
     )
 
 
@@ -27,11 +28,12 @@ def resolved_arrivals(spark: SparkSession, changelog: str, base: str | None = No
     return keyed.current(spark, changelog, ["trip_id"], staging.STAGED_ARRIVAL_COLUMNS, base)
 
 
-def latest_line_status(stream: DataFrame, changelog: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def latest_line_status(stream: DataFrame, changelog: str, checkpoint: str, available_now: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Keep each line's latest status (staged) as statuses stream in."""
     return keyed.start_keyed(
         stream, ["id"], staging.status_rank(), "max", changelog, checkpoint,
-        transform=staging.rename_status, available_now=available_now,
+        transform=staging.rename_status, available_now=available_now, state_partitions=state_partitions,
     )
 
 
@@ -42,7 +44,7 @@ def current_line_status(spark: SparkSession, changelog: str, base: str | None =
 
 def arrivals_enriched(
     stream: DataFrame, stg_stops: DataFrame, stg_status: DataFrame, changelog: str, checkpoint: str,
-    available_now: bool = True,
+    available_now: bool = True, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Enrich each prediction's kept reading with static stop and status snapshots.
 
@@ -63,7 +65,7 @@ def arrivals_enriched(
 
     return keyed.start_keyed(
         stream.drop("tripId"), ["id"], staging.arrival_rank(), "min", changelog, checkpoint,
-        transform=enrich, available_now=available_now,
+        transform=enrich, available_now=available_now, state_partitions=state_partitions,
     )
 
 
@@ -97,7 +99,8 @@ def ingest_line_status(responses: DataFrame, path: str, checkpoint: str, availab
     return _file_sink(normalize.status_messages(rows, tuple(rows.columns)), path, checkpoint, available_now)
 
 
-def batch_counts(responses: DataFrame, changelog: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def batch_counts(responses: DataFrame, changelog: str, checkpoint: str, available_now: bool = True,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Messages per topic and poll on the live response stream.
 
     Counts are aggregation state, so a poll split over several micro-batches
@@ -110,7 +113,7 @@ def batch_counts(responses: DataFrame, changelog: str, checkpoint: str, availabl
         .foreachBatch(keyed.changelog_writer(changelog))
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
-    return w.start()
+    return keyed.start_with_partitions(responses.sparkSession, w, state_partitions)
 
 
 def current_batch_counts(spark: SparkSession, changelog: str, base: str | None = None) -> DataFrame:

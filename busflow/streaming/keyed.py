@@ -43,6 +43,24 @@ def changelog_writer(path: str, transform: Callable[[DataFrame], DataFrame] | No
     return write
 
 
+def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer`` with ``state_partitions`` shuffle partitions for its state.
+
+    A stateful query fixes its number of state partitions when it first starts
+    (later restarts keep it from the checkpoint), so it should be sized for the
+    state it will hold: small for a test, large for years of predictions.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_keyed(
     stream: DataFrame,
     keys: list[str],
@@ -53,6 +71,7 @@ def start_keyed(
     transform: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
     trigger_interval: str = "60 seconds",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the keyed stream; ``transform`` maps the changed kept rows before they are logged."""
     kept = keep_one_aggregate(stream, keys, rank, pick)
@@ -62,7 +81,7 @@ def start_keyed(
         .foreachBatch(changelog_writer(changelog, transform))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    return writer.start()
+    return start_with_partitions(stream.sparkSession, writer, state_partitions)
 
 
 def _newest(spark: SparkSession, changelog: str, keys: list[str], base: str | None) -> DataFrame:
