@@ -135,3 +135,18 @@ def test_compacted_reads_equal_full_changelog_reads(spark):
     assert_same(spark_rows(based), spark_rows(full))
     everything = spark.read.schema(schemas.ARRIVALS_RAW).parquet(src)
     assert_same(spark_rows(based), spark_rows(staging.stage_arrivals(everything)))
+
+
+def test_ingest_stream_resumes_without_repeats(spark, data_dir):
+    from busflow.operators import normalize
+
+    root = f"{data_dir}/odd"
+    work = run_dir(spark, "test-ingest-resume")
+    responses = spark.read.schema(schemas.API_RESPONSES).parquet(f"{root}/api_responses.parquet")
+    first, second = slices(responses, "poll_id", 2)
+    first.coalesce(1).write.parquet(f"{work}/src/part=0")
+    sjobs.ingest_arrivals(_stream(spark, f"{work}/src", schemas.API_RESPONSES), f"{work}/out", f"{work}/ck").awaitTermination()
+    second.coalesce(1).write.parquet(f"{work}/src/part=1")
+    sjobs.ingest_arrivals(_stream(spark, f"{work}/src", schemas.API_RESPONSES), f"{work}/out", f"{work}/ck").awaitTermination()
+    assert_same(spark_rows(spark.read.parquet(f"{work}/out").drop("topic", "value")),
+                spark_rows(normalize.ingest_arrivals(responses)))
