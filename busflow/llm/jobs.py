@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from busflow.llm import line_quality
+from busflow.llm import line_dedup, line_quality
 from busflow.sources.tables import read_table
 
 
@@ -14,3 +14,9 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     field = line_quality.fit_line_field(documents, read_table(spark, root, "labels"))
     judged = documents.select("doc_id", line_quality.line_quality(documents, field).alias("verdict"))
     return judged.select("doc_id", "verdict.*")
+
+
+def line_dedup_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds too."""
+    cleaned = line_dedup.remove_repeated_chunks(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cleaned.select("row.doc_id", "text", "removed", "removed_lines")
