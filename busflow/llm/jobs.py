@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from busflow.llm import line_dedup, line_quality
+from busflow.llm import line_dedup, line_quality, near_dedup
 from busflow.sources.tables import read_table
 
 
@@ -20,3 +20,8 @@ def line_dedup_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that an earlier document holds too."""
     cleaned = line_dedup.remove_repeated_chunks(read_table(spark, root, "documents").select("doc_id", "text"))
     return cleaned.select("row.doc_id", "text", "removed", "removed_lines")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dedup.link_documents(read_table(spark, root, "documents")).drop("key")

@@ -110,10 +110,10 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int = 5) -> tup
     for k in range(1, width):
         total = mix(total) + room[first + k]
     for i in np.flatnonzero((n > 0) & (n < width)):
-        short = np.uint64(n[i])
-        for w in words[bounds[i]:bounds[i + 1]]:
-            short = mix(short + w)
-        total[out_bounds[i]] = short
+        short = n[i:i + 1].astype(np.uint64)
+        for k in range(bounds[i], bounds[i + 1]):
+            short = mix(short + words[k:k + 1])
+        total[out_bounds[i]] = short[0]
     return mix(total), out_bounds
 
 
