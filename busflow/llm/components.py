@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     nothing changes.  Links and roots stay in stored tables; only the number of
     changes comes to the driver.  Nodes without a link aren't listed.
     """
-    both = stored(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = stored(links.select(ways).distinct(), "links")
     roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
         "node", F.least("node", "near").alias("root")), "roots")
     while True:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from busflow.llm import line_dedup, line_quality, near_dedup
+from busflow.llm import line_dedup, line_quality, mixing, near_dedup
 from busflow.sources.tables import read_table
 
 
@@ -25,3 +26,10 @@ def line_dedup_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_dedup.link_documents(read_table(spark, root, "documents")).drop("key")
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of its source's target size takes."""
+    planned = mixing.mix_sources(read_table(spark, root, "documents"), ["doc_id"])
+    taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda total, piece: total + piece["words"])
+    return planned.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"), "pieces")
