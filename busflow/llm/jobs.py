@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busflow.llm import line_dedup, line_quality, mixing, near_dedup
+from busflow.llm import line_dedup, line_quality, mixing, near_dedup, pieces, token_files, url_rules
+from busflow.session import run_dir
 from busflow.sources.tables import read_table
 
 
@@ -33,3 +37,31 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     planned = mixing.mix_sources(read_table(spark, root, "documents"), ["doc_id"])
     taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda total, piece: total + piece["words"])
     return planned.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"), "pieces")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The rule that fits each page's address, and its verdict."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    judged = url_rules.judge_urls(pages, url_rules.rule_table(spark, url_rules.DEFAULT_RULES))
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def tokenizer_file(name: str) -> Path:
+    """A file of the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files, read them back and list each document's place and checksum."""
+    path = run_dir(spark, "token-files")
+    token_files.write_token_files(
+        read_table(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json").read_text(), end_id=1)
+    return token_files.read_token_files(spark, path)
+
+
+def piece_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives its text back."""
+    documents = read_table(spark, root, "documents")
+    coded = pieces.round_trip(documents, tokenizer_file("piece_bpe_32k.model").read_bytes())
+    return documents.select("doc_id", coded.alias("coded")).select(
+        "doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"), "coded.ids", F.col("coded.same").alias("decodes_to_text"))
