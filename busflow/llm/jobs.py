@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busflow.llm import line_dedup, line_quality, mixing, near_dedup, pieces, token_files, url_rules
+from busflow.llm import line_dedup, line_quality, mixing, near_dedup, pieces, preference, token_files, toxicity, url_rules
 from busflow.session import run_dir
 from busflow.sources.tables import read_table
 
@@ -65,3 +65,23 @@ def piece_round_trips(spark: SparkSession, root: str) -> DataFrame:
     coded = pieces.round_trip(documents, tokenizer_file("piece_bpe_32k.model").read_bytes())
     return documents.select("doc_id", coded.alias("coded")).select(
         "doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"), "coded.ids", F.col("coded.same").alias("decodes_to_text"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is never learnt from."""
+    documents = read_table(spark, root, "documents")
+    part = lambda: F.crc32(F.col("doc_id").cast("string")) % 4
+    model = toxicity.fit_toxicity(documents, read_table(spark, root, "labels"), part() != 2)
+    scored = documents.select("doc_id", "lang", toxicity.toxicity_score(documents, model).alias("score"))
+    return scored.select(
+        "doc_id", (part() == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        (F.col("score") >= toxicity.language_threshold(model, F.col("lang"))).alias("toxic_for_language"))
+
+
+def preference_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; a third of the ids is never learnt from."""
+    documents = read_table(spark, root, "documents")
+    part = lambda: F.crc32(F.col("doc_id").cast("string")) % 3
+    model = preference.fit_preference(documents, read_table(spark, root, "labels"), part() != 1)
+    scored = documents.select("doc_id", preference.preference_score(documents, model).alias("score"))
+    return scored.select("doc_id", (part() == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from busflow.llm.word_cache import WordIds, encode_texts
-from busflow.llm.words import utf8
+from busflow.llm.word_cache import WordIds, gather
+from busflow.llm.words import by_bytes, utf8
 from busflow.session import ship_package
 
 SPACE = "▁"
@@ -75,7 +75,7 @@ class PieceModel:
 
     def tokenizer(self):
         """The same model in the tokenizers library, for texts whose spaces are already marked."""
-        from tokenizers import Tokenizer, decoders, models
+        from tokenizers import Tokenizer, models
 
         ids = {text: i for i, (text, _, _) in enumerate(self.pieces)}
         unknown = next(i for i, piece in enumerate(self.pieces) if piece[2] == UNKNOWN)
@@ -90,9 +90,7 @@ class PieceModel:
                                fuse_unk=True, byte_fallback=fallback)
         else:
             raise ValueError(f"models of kind {self.kind} are neither unigram models nor merges")
-        tokenizer = Tokenizer(model)
-        tokenizer.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()])
-        return tokenizer
+        return Tokenizer(model)
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """Texts as the model reads them, with plain spaces; null texts are empty."""
@@ -133,6 +131,11 @@ class PieceEncoder:
         self.lone = self.model.lone_bytes()
         self.at_spaces = self.model.cuts_at_spaces()
         self.words = WordIds(self._encode)
+        texts = [bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(SPACE, " ").encode()
+                 for text, _, kind in self.model.pieces]
+        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
+        self.byte_lengths = np.array([len(t) for t in texts])
+        self.byte_starts = np.cumsum(self.byte_lengths) - self.byte_lengths
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast([w.replace(" ", SPACE) for w in words], add_special_tokens=False)]
@@ -150,14 +153,31 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of every text."""
-        parts = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
-                 for ids, bounds in encode_texts(texts, self.words, self._spans)]
-        return pa.concat_arrays(parts)
-
-    def decode(self, ids: pa.Array) -> list[str]:
-        """The normalised text of every list of ids."""
-        texts = self.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False)
-        return [t[1:] if self.model.dummy_prefix and t.startswith(" ") else t for t in texts]
+        return self.encode_and_check(texts)[0]
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that ``ids`` stand for, with the space that the model puts before a text."""
+        ids = np.asarray(ids, np.int64)
+        return gather(self.bytes, self.byte_starts[ids], self.byte_lengths[ids]).tobytes()
+
+    def encode_and_check(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The ids of every text, and whether they decode to the text as the model reads it."""
+        lists, same = [], []
+        for part in by_bytes(texts):
+            data, starts, ends, bounds = self._spans(part)
+            ids, lengths = self.words.of_spans(data, starts, ends)
+            bounds = np.concatenate([[0], np.cumsum(lengths)])[bounds]
+            lists.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32))))
+            offsets = utf8(self.model.marked(part))[1]
+            sizes = self.byte_lengths[ids]
+            decoded = gather(self.bytes, self.byte_starts[ids], sizes)
+            ends = np.concatenate([[0], np.cumsum(sizes)])[bounds]
+            if np.array_equal(ends, offsets) and np.array_equal(decoded, data):
+                same.append(np.ones(len(part), bool))
+            else:
+                same.append(np.array([np.array_equal(decoded[a:b], data[c:d]) for a, b, c, d in
+                                      zip(ends[:-1], ends[1:], offsets[:-1], offsets[1:])], bool))
+        return pa.concat_arrays(lists), pa.array(np.concatenate(same))
 
 
 @functools.lru_cache(maxsize=2)
@@ -187,9 +207,6 @@ def round_trip(documents: DataFrame, model: bytes, text: str = "text") -> Column
 
     @F.arrow_udf("struct<ids:array<int>,same:boolean>")
     def check(texts: pa.Array) -> pa.Array:
-        own = encoder(shared.value)
-        ids = own.encode(texts)
-        same = [a == b for a, b in zip(own.decode(ids), own.model.normalize(texts).to_pylist())]
-        return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "same"])
+        return pa.StructArray.from_arrays(list(encoder(shared.value).encode_and_check(texts)), ["ids", "same"])
 
     return check(documents[text])

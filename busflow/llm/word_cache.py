@@ -8,6 +8,7 @@ same result as encoding every text, for a fraction of the work.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,18 @@ import pyarrow as pa
 from busflow.llm.words import by_bytes, hash_spans
 
 MAX_CACHED_WORDS = 1_000_000
+ENCODED_AT_ONCE = 20_000
 _EMPTY = np.empty(0, np.uint32)
 
 
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` that begin at ``starts``, one after the other."""
+    total = np.cumsum(lengths)
+    if not len(total):
+        return values[:0]
+    return values[np.repeat(starts - total + lengths, lengths) + np.arange(total[-1])]
+
+
 class WordIds:
     """Ids by word, kept from batch to batch up to ``MAX_CACHED_WORDS`` words.
 
@@ -35,15 +45,19 @@ class WordIds:
         self.ids = _EMPTY
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        found = self.encode(words)
-        lengths = np.array([len(ids) for ids in found], np.int64)
-        new = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+        """Encode new words, given with their sorted keys, a bounded number at a time."""
+        sizes, found = [], [self.ids]
+        for first in range(0, len(words), ENCODED_AT_ONCE):
+            ids = self.encode(words[first:first + ENCODED_AT_ONCE])
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            found.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
+        lengths = np.concatenate(sizes)
         starts = len(self.ids) + np.cumsum(lengths) - lengths
-        order = np.argsort(np.concatenate([self.keys, keys]), kind="stable")
-        self.keys = np.concatenate([self.keys, keys])[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.lengths = np.concatenate([self.lengths, lengths])[order]
-        self.ids = np.concatenate([self.ids, new])
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.starts = np.insert(self.starts, at, starts)
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.ids = np.concatenate(found)
 
     def of_spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in order, number of ids of each word)."""
@@ -63,9 +77,7 @@ class WordIds:
             self._learn(keys[new], [raw[starts[i]:ends[i]].decode() for i in first[new]])
         at = np.searchsorted(self.keys, keys)[which]
         lengths = self.lengths[at]
-        total = np.cumsum(lengths)
-        places = np.repeat(self.starts[at] - total + lengths, lengths) + np.arange(total[-1])
-        return self.ids[places], lengths
+        return gather(self.ids, self.starts[at], lengths), lengths
 
 
 def encode_texts(texts: pa.Array, words: WordIds, spans: Callable) -> list[tuple[np.ndarray, np.ndarray]]:
