@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from busflow.llm.words import by_bytes, hash_spans
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 500_000
 ENCODED_AT_ONCE = 20_000
 _EMPTY = np.empty(0, np.uint32)
 

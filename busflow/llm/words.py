@@ -117,7 +117,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int = 5) -> tup
     return mix(total), out_bounds
 
 
-def by_bytes(texts: pa.Array, limit: int = 4 << 20):
+def by_bytes(texts: pa.Array, limit: int = 2 << 20):
     """Consecutive slices of ``texts`` of about ``limit`` bytes, or one longer text each; at least one slice."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
