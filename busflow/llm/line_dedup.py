@@ -21,17 +21,21 @@ def chunk_ends(lines: Column) -> Column:
     """Positions of the last line of every chunk.
 
     A chunk ends where the rolling hash of three lines is divisible by
-    ``MEAN_LINES``.  A long line is a chunk by itself, so a passage in one line
+    ``MEAN_LINES`` and that of the line before isn't, so short lines don't stand
+    alone.  A long line is a chunk by itself, so a passage in one line
     is found whatever stands around it.
     """
     last = F.size(lines) - 1
     line = lambda i: F.coalesce(F.get(lines, i), F.lit(""))
     long = lambda i: F.char_length(line(i)) >= LONG_LINE_CHARS
 
-    def ends_here(i: Column) -> Column:
+    def turns(i: Column) -> Column:
         rolling = F.xxhash64(line(i)).bitwiseXOR(
             F.shiftleft(F.xxhash64(line(i - 1)), 1)).bitwiseXOR(F.shiftleft(F.xxhash64(line(i - 2)), 2))
-        return (i == last) | long(i) | long(i + 1) | (F.pmod(rolling, F.lit(MEAN_LINES)) == 0)
+        return F.pmod(rolling, F.lit(MEAN_LINES)) == 0
+
+    def ends_here(i: Column) -> Column:
+        return (i == last) | long(i) | long(i + 1) | (turns(i) & ~turns(i - 1))
 
     return F.filter(F.sequence(F.lit(0), last), ends_here)
 

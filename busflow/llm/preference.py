@@ -64,8 +64,8 @@ class Preference:
         score = model.raw(rows)
         order = np.argsort(score)
         weight = np.where(good == 1, (1 - poor_share) / len(better), poor_share / len(worse))[order]
-        reached = int(np.searchsorted(np.cumsum(weight), poor_share))
-        near = score[order][max(reached - 1, 0):reached + 1]
+        reached = int(np.searchsorted(np.cumsum(weight), poor_share - 1e-9))
+        near = score[order][reached:reached + 2]  # the last score of the poor share and the first beyond it
         model.threshold = float(near.mean())
         return model
 
