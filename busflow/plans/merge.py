@@ -12,13 +12,14 @@ the buckets its batch touches, as a new version::
     <path>/_manifest/                 (version, bucket) pairs, appended after each commit
 
 Readers take, for every bucket, the newest version listed in the manifest, so a
-merge that fails before its manifest entry is invisible, and nothing is ever
-deleted.  The bucket count bounds the work per merge: choose it so a bucket
+merge that fails before its manifest entry is invisible and can be run again, and
+nothing is ever deleted.  The bucket count bounds the work per merge: choose it so a bucket
 holds a few hundred megabytes.  Merges into one store must run one at a time.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -92,15 +93,17 @@ class KeyedStore:
         touched = {r[0] for r in prepared.select(self._bucket().alias(BUCKET)).distinct().collect()}
         incoming = keep_one(prepared, [self.key], self.rank(), self.pick).withColumn(BUCKET, self._bucket())
         latest = self._latest()
-        version = max(latest.values(), default=-1) + 1
+        newest = max(latest.values(), default=-1)
         if not touched:
-            return version - 1
+            return newest
+        # The time makes the folder new on every attempt, so a stopped merge never blocks the next one.
+        version = max(newest + 1, int(time.time() * 1_000_000))
         stored = self._read(latest, touched)
         merged = incoming if stored is None else stored.unionByName(incoming)
-        merged = keep_one(merged, [self.key], self.rank(), self.pick)
-        # The dedup already spread the rows by key; each task writes its share of every touched bucket.
+        # Spread by bucket, the rows of a key are together as well, and one task writes each bucket.
+        merged = keep_one(merged.repartition(BUCKET), [BUCKET, self.key], self.rank(), self.pick)
         merged.write.partitionBy(BUCKET).parquet(f"{self.path}/{VERSION}={version}")
-        entries = self.spark.createDataFrame([(b, version) for b in sorted(touched)], f"{BUCKET} int, {VERSION} int")
+        entries = self.spark.createDataFrame([(b, version) for b in sorted(touched)], f"{BUCKET} int, {VERSION} bigint")
         entries.coalesce(1).write.mode("append").parquet(self.manifest)
         return version
 

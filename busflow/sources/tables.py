@@ -38,27 +38,31 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 
 BUILD = "build"
+CURRENT = "_current"
 
 
 def write_replacing(df: DataFrame, path: str) -> str:
     """Store ``df`` as the new full contents of the table at ``path``.
 
     Each write is a new build folder (``<path>/build=<n>``, with ``n`` the write
-    time in microseconds) committed by Spark's file committer; readers of
-    :func:`read_current` see only the newest build.  Earlier builds stay where
-    they are: replacing a table never deletes files.
+    time in microseconds).  Its number goes to ``<path>/_current`` once it is
+    complete, and readers of :func:`read_current` see only the newest build
+    listed there.  Earlier builds stay where they are: replacing a table never
+    deletes files.
     """
     import time
 
-    out = f"{path.rstrip('/')}/{BUILD}={int(time.time() * 1_000_000)}"
+    path, build = path.rstrip("/"), int(time.time() * 1_000_000)
+    out = f"{path}/{BUILD}={build}"
     df.write.mode("errorifexists").parquet(out)
+    df.sparkSession.range(build, build + 1, 1, 1).toDF(BUILD).write.mode("append").parquet(f"{path}/{CURRENT}")
     return out
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest build of a table written by :func:`write_replacing`."""
+    """The newest complete build of a table written by :func:`write_replacing`, even if it has no rows."""
     from pyspark.sql import functions as F
 
-    builds = spark.read.parquet(path)
-    newest = builds.agg(F.max(BUILD)).first()[0]
-    return builds.where(F.col(BUILD) == F.lit(newest)).drop(BUILD)
+    path = path.rstrip("/")
+    newest = spark.read.parquet(f"{path}/{CURRENT}").agg(F.max(BUILD)).first()[0]
+    return spark.read.parquet(f"{path}/{BUILD}={newest}")

@@ -94,7 +94,7 @@ def _newest(spark: SparkSession, changelog: str, keys: list[str], base: str | No
             compacted = None
         if compacted is not None:
             upto = compacted.agg(F.max(BATCH_COLUMN)).first()[0]
-            log = compacted.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(upto)), allowMissingColumns=True)
+            log = compacted.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(-1 if upto is None else upto)), allowMissingColumns=True)
     return keep_one(log, keys, [F.col(BATCH_COLUMN)], "max")
 
 

@@ -203,11 +203,35 @@ def test_snapshot_spans_all_micro_batches_of_a_run(spark, data_dir):
     root = f"{data_dir}/odd"
     lake = Lake(spark, run_dir(spark, "test-lake-small-batches"), max_files_per_trigger=7)
     lake.land(stream_table(spark, root, "feed_messages"))
-    run_id = loads.new_run_id()
+    run_id = loads.begin_run(spark, lake.table("line_status"))
     query = lake.start_load("line_status", run_id)
     query.awaitTermination()
+    assert lake.raw("line_status").count() == 0  # not shown before the run has ended
+    loads.finish_run(spark, lake.table("line_status"), run_id)
     assert len(query.recentProgress) > 1
     expected = spark.read.parquet(f"{root}/feed_messages.parquet").where("topic = 'line-status-feed'")
     loaded = lake.raw("line_status").count()
     assert loaded + lake.quarantine("line_status").count() == expected.count()
     assert loaded == loads.run_counts(spark, lake.table("line_status"), run_id)[0]
+
+
+def test_stopped_load_goes_on_and_rejected_run_keeps_snapshot(spark, tmp_path):
+    lake = Lake(spark, run_dir(spark, "test-lake-stopped"))
+    src = str(tmp_path / "messages")
+
+    def land(part, value):
+        # Messages made up for this test.
+        row = ("line-status-feed", 0, part, value, dt.datetime(2026, 9, 1), "x")
+        spark.createDataFrame([row], MSG_SCHEMA).write.parquet(f"{src}/part={part}")
+        lake.land(spark.readStream.schema(MSG_SCHEMA).parquet(src))
+
+    land(0, '{"id":"k1","statusSeverity":10}')
+    stopped = loads.begin_run(spark, lake.table("line_status"))
+    lake.start_load("line_status", stopped).awaitTermination()  # stopped before it was finished
+    land(1, '{"id":"k2","statusSeverity":0}')
+    assert lake.load("line_status") == stopped
+    assert sorted(r.id for r in lake.raw("line_status").collect()) == ["k1", "k2"]
+    land(2, "not json")
+    assert lake.load("line_status") != stopped
+    assert sorted(r.id for r in lake.raw("line_status").collect()) == ["k1", "k2"]
+    assert lake.quarantine("line_status").count() == 1
