@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busflow.operators import normalize, quality
-from busflow.plans import data_tests, loads, producer, reports
+from busflow.plans import data_tests, history, loads, producer, reports
 from busflow.plans.lake import Lake, retain_recent
 from busflow.plans.pipeline import Models, model_counts_sql, with_stored_arrivals
 from busflow.plans.pipeline import build_models as _build_models
-from busflow.session import prepare, run_dir
+from busflow.session import prepare, run_dir, shared_root
 from busflow.sources import fetch
 from busflow.sources.tables import read_table, stream_table, write_replacing
 
@@ -58,10 +58,16 @@ def int_line_health(spark: SparkSession, root: str) -> DataFrame:
     return _models(spark, root).int_line_health
 
 
+def warehouse(spark: SparkSession) -> str:
+    """The folder of the stored models; :func:`busflow.sources.tables.read_current` opens
+    ``<warehouse>/<model>`` in later jobs."""
+    return f"{shared_root(spark)}/busflow/warehouse"
+
+
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Replace the stored table ``name`` with ``df`` in full and return what was stored."""
     quality.enforce_contract(name, df)
-    return spark.read.parquet(write_replacing(df, f"{run_dir(spark, 'warehouse')}/{name}"))
+    return spark.read.parquet(write_replacing(df, f"{warehouse(spark)}/{name}"))
 
 
 def fct_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +146,40 @@ def station_congestion_index(spark: SparkSession, root: str) -> DataFrame:
 
 def build_models(spark: SparkSession, root: str) -> DataFrame:
     """Build all twelve models (stored marts and reports, staged views) and count their rows."""
-    return _build_models(spark, _models(spark, root), run_dir(spark, "warehouse"))
+    return _build_models(spark, _models(spark, root), warehouse(spark))
+
+
+# --- history ---------------------------------------------------------------------
+
+def line_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every status change of every line with the period it held, stored."""
+    return _stored(spark, "line_status_history", history.line_status_history(_models(spark, root).line_status_raw))
+
+
+def arrival_delays(spark: SparkSession, root: str) -> DataFrame:
+    """When each predicted bus came, how late, and its line's status at that moment, stored."""
+    periods = line_status_history(spark, root)
+    return _stored(spark, "arrival_delays", history.arrival_delays(_models(spark, root).arrivals_raw, periods))
+
+
+def disruption_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals, stops and mean delay of every line during every status period."""
+    return history.disruption_impact(_models(spark, root).arrivals_raw, line_status_history(spark, root))
+
+
+def headway_regularity(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps between successive buses and the wait they cause, per line, direction and hour."""
+    return history.headway_regularity(_models(spark, root).arrivals_raw)
+
+
+def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Mean error of predicted arrival times per line and minutes ahead."""
+    return history.prediction_accuracy(_models(spark, root).arrivals_raw)
+
+
+def stop_dwell_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched arrivals counted per stop and UTC hour."""
+    return history.stop_dwell_by_hour(_models(spark, root).int_arrivals_enriched)
 
 
 # --- data tests ----------------------------------------------------------------
@@ -171,10 +210,22 @@ def source_freshness(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
+def source_freshness_at_capture(spark: SparkSession, root: str) -> DataFrame:
+    """Freshness of both sources at the newest captured response."""
+    m = _models(spark, root)
+    newest = _responses(spark, root).agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    as_of = F.timestamp_micros(F.lit(newest).cast("bigint"))
+    return quality.check_freshness({
+        "arrivals_raw": (m.arrivals_raw, "timing_source"),
+        "line_status_raw": (m.line_status_raw, "created"),
+    }, as_of).select("source", as_of.alias("as_of"), "loaded_at", "age_seconds", "status")
+
+
 def contract_check(spark: SparkSession, root: str) -> DataFrame:
-    """Declared against built column types of the fact and two reports."""
+    """Declared column types of the fact and two reports against those of the tables as stored."""
     m = _models(spark, root)
-    built = {name: getattr(m, name) for name in quality.CONTRACTS}
+    built = {name: spark.read.parquet(write_replacing(m.model(name), f"{run_dir(spark, 'contracts')}/{name}"))
+             for name in quality.CONTRACTS}
     return quality.check_contracts(spark, built)
 
 

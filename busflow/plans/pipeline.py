@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busflow.plans import models, reports, staging
+from busflow.plans import history, models, reports, staging
 from busflow.sources.tables import read_table, write_replacing
 
 # Order in which the models are built and reported.
@@ -51,6 +51,12 @@ MODEL_SQL: dict[str, tuple[str, tuple[str, ...]]] = {
     "average_wait_by_line": (reports.AVERAGE_WAIT_BY_LINE_SQL, ("stg_arrivals", "stg_line_status")),
     "average_delay_per_line": (reports.AVERAGE_DELAY_PER_LINE_SQL, ("stg_line_status",)),
     "station_congestion_index": (reports.STATION_CONGESTION_INDEX_SQL, ("int_arrivals_enriched",)),
+    "line_status_history": (history.LINE_STATUS_HISTORY_SQL, ()),
+    "arrival_delays": (history.ARRIVAL_DELAYS_SQL, ("line_status_history",)),
+    "disruption_impact": (history.DISRUPTION_IMPACT_SQL, ("line_status_history", "arrival_delays")),
+    "headway_regularity": (history.HEADWAY_REGULARITY_SQL, ("arrival_delays",)),
+    "prediction_accuracy": (history.PREDICTION_ACCURACY_SQL, ()),
+    "stop_dwell_by_hour": (history.STOP_DWELL_BY_HOUR_SQL, ("int_arrivals_enriched",)),
 }
 
 
