@@ -316,6 +316,11 @@ def ingest_all_feeds(spark: SparkSession, root: str) -> DataFrame:
     return producer.all_feeds(_responses(spark, root))
 
 
+def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The captured responses that yield nothing, with the reason."""
+    return normalize.rejected_responses(_responses(spark, root))
+
+
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages per topic and poll."""
     return producer.batch_counts(producer.published_messages(_responses(spark, root)))

@@ -1,7 +1,7 @@
 """Normalise captured API responses into flat feed messages, and decode them back.
 
-Bodies are parsed once with ``try_parse_json`` into Spark's VARIANT type: invalid
-or truncated JSON becomes NULL instead of failing the job.  A cast of a variant
+Bodies are parsed once into Spark's VARIANT type: text that is not exactly one JSON
+value becomes NULL instead of failing the job.  A cast of a variant
 to ``array<variant>`` succeeds only for JSON arrays, and a cast of an element to
 a struct succeeds only for JSON objects, so error objects, scalars and nulls
 among the elements fall out without a per-row Python step.  Struct casts match
@@ -11,6 +11,8 @@ becomes NULL on its own.  Everything stays inside Spark expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,9 +49,44 @@ ARRIVAL_INT_DEFAULT = 0
 ARRIVAL_TEXT_DEFAULT = ""
 
 
+# Text fields whose decimal numbers keep their JSON text (10.0 stays "10.0").
+_TEXT_NAMES = sorted(
+    {n for fields in (schemas.ARRIVAL_FIELDS, schemas.STATUS_FIELDS, schemas.STOP_FIELDS) for n, t in fields
+     if t not in (schemas.L, schemas.D)} | set(schemas.TIMING_KEYS))
+# A quote inside a JSON string follows a backslash, so this matches field names only.
+_DECIMAL_TEXT = (r'(?<!\\)("(?:' + "|".join(map(re.escape, _TEXT_NAMES)) + r')"\s*:\s*)'
+                 r'(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))(?=\s*[,}])')
+# A longer body is split into its elements while it is read; a VARIANT's size is limited.
+PARSED_AT_ONCE = 16 * 1024 * 1024
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+
+def _closed(body: Column) -> Column:
+    """The body as the first of two array elements.  JSON parsers ignore what follows a
+    value; here the second element, the body's own hash, is only found if nothing does."""
+    return F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]"))
+
+
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT, or NULL when it is not exactly one JSON value."""
+    exact = F.regexp_replace(body, _DECIMAL_TEXT, '$1"$2"')
+    parsed = F.transform(F.array(F.try_parse_json(_closed(exact))), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "bigint") == F.xxhash64(exact), F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(parsed, 0)
+
+
+def elements(body: Column, parsed: Column | None = None) -> Column:
+    """The elements of a body that is a JSON array, of any size, else NULL.
+
+    ``parsed`` is the body's :func:`parse_body` where it is at hand.  A single element
+    too large for a VARIANT fails the job, so that it isn't taken for bad input.
+    """
+    exact = F.regexp_replace(body, _DECIMAL_TEXT, '$1"$2"')
+    ends = F.get(F.from_json(_closed(exact), "array<string>", _STRICT), 1) == F.xxhash64(exact).cast("string")
+    too_large = F.when(F.ltrim(body).startswith("["), F.raise_error(F.lit("a response holds an element too large to parse")))
+    split = F.when(ends, F.coalesce(F.from_json(exact, "array<variant>", _STRICT), too_large.cast("array<variant>")))
+    whole = as_array(parse_body(body) if parsed is None else parsed)
+    return F.when(F.octet_length(body) <= PARSED_AT_ONCE, whole).otherwise(split)
 
 
 def as_array(v: Column) -> Column:
@@ -81,7 +118,7 @@ def ingest_arrivals(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
     """
     keep = ["response_id", *carry]
     arrivals = responses.where(F.col("feed") == "arrivals")
-    p = arrivals.select(*keep, explode_objects(as_array(parse_body(F.col("body"))), PREDICTION_DDL).alias("pos", "p"))
+    p = arrivals.select(*keep, explode_objects(elements(F.col("body")), PREDICTION_DDL).alias("pos", "p"))
     p = p.where(F.col("p").isNotNull())
     out = [F.col("response_id"), F.col("pos").cast("int").alias("pos")]
     for name in schemas.ARRIVAL_NAMES:
@@ -95,6 +132,12 @@ def ingest_arrivals(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
     return p.select(*out, *[F.col(c) for c in carry])
 
 
+def status_lines(body: str = "body", parsed: str = "v") -> Column:
+    """The lines of a parsed status response; a lone line object counts as one line."""
+    v = F.col(parsed)
+    return F.coalesce(elements(F.col(body), v), F.when(is_object(v), F.array(v)))
+
+
 def ingest_line_status(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One 7-field row per status of each line in the line-status responses.
 
@@ -106,8 +149,7 @@ def ingest_line_status(responses: DataFrame, carry: tuple[str, ...] = ()) -> Dat
     """
     keep = ["response_id", *carry]
     r = with_parsed(responses.where(F.col("feed") == "line_status"), "body", "v")
-    lines = F.coalesce(as_array(F.col("v")), F.when(is_object(F.col("v")), F.array(F.col("v"))))
-    per_line = r.select(*keep, explode_objects(lines, STATUS_LINE_DDL).alias("line_pos", "line"))
+    per_line = r.select(*keep, explode_objects(status_lines(), STATUS_LINE_DDL).alias("line_pos", "line"))
     per_line = per_line.where(F.col("line").isNotNull())
     per_status = per_line.select(
         *keep, "line_pos", "line",
@@ -129,7 +171,7 @@ def stop_listings(responses: DataFrame) -> DataFrame:
     (``poll_id``) and the listing's rank (``fetched_at``, ``response_id``, ``pos``)."""
     ok = responses.where((F.col("feed") == "stop_points") & (F.col("status_code") == 200))
     keep = ["poll_id", "fetched_at", "response_id"]
-    stops = ok.select(*keep, explode_objects(as_array(parse_body(F.col("body"))), STOP_DDL).alias("pos", "s"))
+    stops = ok.select(*keep, explode_objects(elements(F.col("body")), STOP_DDL).alias("pos", "s"))
     return stops.where(F.col("s").isNotNull()).select(*keep, "pos", "s.*")
 
 
@@ -153,7 +195,7 @@ def line_catalog(responses: DataFrame, n: int = 100) -> DataFrame:
     non-object elements keep their position with a NULL id.
     """
     cat = responses.where(F.col("feed") == "line_catalog").select(
-        "response_id", F.slice(as_array(parse_body(F.col("body"))), 1, n).alias("lines")
+        "response_id", F.slice(elements(F.col("body")), 1, n).alias("lines")
     )
     exploded = cat.select("response_id", F.posexplode("lines").alias("pos", "line_v"))
     return exploded.select(
@@ -162,6 +204,29 @@ def line_catalog(responses: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
+def rejected_responses(responses: DataFrame) -> DataFrame:
+    """The responses that give no rows, with the first reason that applies.
+
+    ``status``: a stop list not answered with 200.  ``invalid_json``: not exactly one
+    JSON value.  ``wrong_shape``: neither an array nor, for line statuses, an object.
+    ``empty``: no element, or for feeds of objects none that gives a row.
+    """
+    feed, v, lines = F.col("feed"), F.col("v"), F.col("lines")
+    r = with_parsed(responses.where(feed.isin("line_catalog", "arrivals", "line_status", "stop_points")), "body", "v")
+    r = r.select("*", F.when(feed == "line_status", status_lines()).otherwise(elements(F.col("body"), v)).alias("lines"))
+    statuses = "struct<lineStatuses: array<variant>>"
+    has_status = F.exists(lines, lambda line: F.coalesce(F.exists(
+        as_struct(line, statuses).getField("lineStatuses"),
+        lambda s: as_struct(s, STATUS_ELEMENT_DDL).isNotNull()), F.lit(False)))
+    usable = (F.when(feed == "line_catalog", F.size(lines) > 0).when(feed == "line_status", has_status)
+              .otherwise(F.exists(lines, is_object)))
+    reason = (F.when((feed == "stop_points") & ~F.col("status_code").eqNullSafe(F.lit(200)), "status")
+              .when(v.isNull() & lines.isNull(), "invalid_json").when(lines.isNull(), "wrong_shape")
+              .when(~usable, "empty"))
+    return r.select("response_id", "feed", "line_id", "poll_id", "status_code", "fetched_at",
+                    reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def _messages(rows: DataFrame, topic: str, names: list[str], keep) -> DataFrame:
     return rows.select(
         *[F.col(k) for k in keep],
@@ -210,7 +275,7 @@ def with_parsed(df: DataFrame, column: str = "value", name: str = "__json") -> D
     the parsed value instead of Catalyst inlining - and repeating - the parse
     into each filter and field that uses it.
     """
-    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(column)))).alias(name))
+    return df.select("*", F.explode(F.array(parse_body(F.col(column)))).alias(name))
 
 
 def is_object(v: Column) -> Column:
@@ -347,6 +412,24 @@ WITH c AS (
 SELECT poll_id, "naptanId", "commonName", lat, lon, "placeType" FROM s WHERE rn = 1
 """
 
+REJECTED_RESPONSES_SQL = f"""
+WITH r AS (
+  SELECT *, CASE WHEN json_valid(body) THEN json_type(body) END AS shape,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN body END AS arr FROM api_responses
+  WHERE feed IN ('line_catalog', 'arrivals', 'line_status', 'stop_points')
+), e AS (
+  SELECT *, CASE WHEN feed = 'line_catalog' THEN coalesce(json_array_length(arr) > 0, FALSE)
+    WHEN feed = 'arrivals' THEN response_id IN (SELECT response_id FROM ({INGEST_ARRIVALS_SQL}))
+    WHEN feed = 'line_status' THEN response_id IN (SELECT response_id FROM ({INGEST_LINE_STATUS_SQL}))
+    ELSE coalesce(len(list_filter(json_extract(arr, '$[*]'), lambda x: json_type(x) = 'OBJECT')) > 0, FALSE) END AS usable
+  FROM r
+)
+SELECT response_id, feed, line_id, poll_id, status_code, fetched_at,
+       CASE WHEN feed = 'stop_points' AND status_code <> 200 THEN 'status' WHEN shape IS NULL THEN 'invalid_json'
+            WHEN shape <> 'ARRAY' AND (feed <> 'line_status' OR shape <> 'OBJECT') THEN 'wrong_shape' ELSE 'empty' END AS reason
+FROM e WHERE (feed = 'stop_points' AND status_code <> 200) OR shape IS NULL OR NOT usable
+"""
+
 BATCH_COUNTS_SQL = f"""
 SELECT topic, poll_id, count(*) AS n FROM (
   SELECT 'arrivals-feed' AS topic, r.poll_id FROM ({INGEST_ARRIVALS_SQL}) a JOIN api_responses r USING (response_id)

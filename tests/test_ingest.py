@@ -138,6 +138,7 @@ def test_decode_rejects_non_integers(spark):
     ("ingest_line_status", normalize.INGEST_LINE_STATUS_SQL),
     ("ingest_stop_points", normalize.INGEST_STOP_POINTS_SQL),
     ("batch_counts", normalize.BATCH_COUNTS_SQL),
+    ("rejected_responses", normalize.REJECTED_RESPONSES_SQL),
 ])
 def test_ingest_matches_sql(spark, data_dir, scale, name, sql):
     from tests.support import duckdb_rows
