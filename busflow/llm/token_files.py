@@ -13,6 +13,8 @@ files.  Its columns are ``place`` (the order; the upper bits number the file), `
 from __future__ import annotations
 
 import functools
+import json
+import string
 import zlib
 
 import numpy as np
@@ -26,6 +28,7 @@ from busflow.llm.words import utf8, word_spans
 from busflow.session import ship_package
 
 RANK_BITS = 512
+WORDS_PER_LINE = 100
 _FILE_BITS = 33
 LEVELS = "array<struct<codes:binary,more:binary,ranks:binary>>"
 
@@ -71,12 +74,60 @@ def token_at(levels: list[dict[str, bytes]], i: int) -> int:
     return value
 
 
+def _runs(word: str) -> int:
+    """1 for letters alone, 2 for letters and then punctuation, 0 for any other word."""
+    if word.isalpha():
+        return 1
+    return 2 if word.rstrip(string.punctuation).isalpha() else 0
+
+
+class WordEncoder:
+    """Lists of ids of words, encoded many words to a line where their ids can be told apart.
+
+    Some tokenizers mark the last id of every run of letters or of other characters.  A line
+    of words with one or two runs each then splits at these marks.  Every word has at least
+    its own runs, so a line with as many marks as runs has no word with more; any other line
+    is encoded word by word, as are all words of tokenizers without marks.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.marked = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix:
+            self.marked[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.by_line = self.marked[self._ids(["a."])[0]].sum() == 2
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        if not self.by_line:
+            return self._ids(words)
+        runs = [_runs(w) for w in words]
+        out: list = [None] * len(words)
+        known = [i for i, n in enumerate(runs) if n]
+        lines = [known[i:i + WORDS_PER_LINE] for i in range(0, len(known), WORDS_PER_LINE)]
+        for line, ids in zip(lines, self._ids([" ".join([words[i] for i in line]) for line in lines])):
+            last = np.cumsum([runs[i] for i in line])
+            marks = np.flatnonzero(self.marked[ids]) + 1
+            if len(marks) == last[-1]:
+                first = 0
+                for i, end in zip(line, marks[last - 1].tolist()):
+                    out[i] = ids[first:end]
+                    first = end
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(rest, self._ids([words[i] for i in rest])):
+            out[i] = ids
+        return out
+
+
 @functools.cache
 def _words(tokenizer_json: str) -> WordIds:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    return WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return WordIds(WordEncoder(tokenizer_json))
 
 
 def _spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
