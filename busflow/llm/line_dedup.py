@@ -1,20 +1,30 @@
-"""Removal of passages that documents share, found as content-defined chunks of lines.
+"""Removal of passages that documents share.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends, so
-lines added or removed elsewhere don't move the boundaries.  Chunks whose hash
-occurs again are compared byte by byte, and every copy but the first is removed.
+Three kinds of copies are looked for: whole texts; runs of ``PASSAGE_WORDS`` words or
+more, wherever they begin and end; and content-defined chunks of lines, which can be
+shorter.  Of each, every copy but the first is removed.
+
+Runs are found by their windows of ``PASSAGE_WORDS`` words.  Only a window whose marked
+words all begin phrases that occur again can have a copy, so few windows are compared.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from busflow.llm.keys import document_key, once
+from busflow.llm.mixing import count_words
 from busflow.llm.stored import stored
 
 LONG_LINE_CHARS = 120
 MEAN_LINES = 3
+PASSAGE_WORDS = 50
+PHRASE_WORDS = 8
+MEAN_MARK_WORDS = 8
+EDGE_WORDS = 5
+SPACES = " \t\n\x0b\f\r"
 
 
 def chunk_ends(lines: Column) -> Column:
@@ -50,22 +60,74 @@ def _chunks(lines: Column, ends: Column) -> Column:
     return F.transform(ends, chunk)
 
 
-def remove_repeated_chunks(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with the copies of shared passages removed from their texts.
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(text, F.lit(SPACES)), r"\s+")
 
-    Returns ``text``, what remains of a text; ``removed``, the chunks taken out in
-    order; ``removed_lines``, their number of lines; and ``row``, a struct of the
-    other columns.  A chunk counts if it has two lines or more, or one long line.
-    The copy that stays is the one in the document with the lowest id (null first),
-    then the earliest.  Rows equal in id and text are one document and get the same
-    result.  A null text stays null, and an empty one empty.
-    """
-    others = [documents[c] for c in documents.columns if c != text]
-    rows = documents.select(
-        documents[doc_id].alias("doc_id"), document_key(documents[doc_id], documents[text]).alias("key"),
-        documents[text].alias("whole"), F.struct(*others).alias("row"))
-    split_up = once(F.split("whole", "\n"), lambda lines: once(chunk_ends(lines), lambda ends: _chunks(lines, ends)))
 
+def _merged(spans: DataFrame, touching: bool) -> DataFrame:
+    """The spans (``start``, ``end``) of every key with overlapping ones made one; also ``touching`` ones, if set."""
+    before = Window.partitionBy("key").orderBy("start", "end")
+    reach = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.col("start") > reach if touching else F.col("start") >= reach
+    numbered = spans.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(1))).withColumn(
+        "island", F.sum("apart").over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("key", "island").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("island")
+
+
+def _whole_copies(rows: DataFrame) -> DataFrame:
+    """Keys of the documents whose whole text an earlier one has."""
+    texts = stored(rows.where(F.col("whole").rlike(r"\S")).select("key", "doc_id", F.unhex(F.md5("whole")).alias("hash")), "text-hashes")
+    place = F.struct("doc_id", "key")
+    first = texts.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return texts.join(first, "hash").where(place != F.col("first")).select("key").distinct()
+
+
+def _passage_copies(rows: DataFrame, whole_copies: DataFrame) -> DataFrame:
+    """Word spans of the runs of ``PASSAGE_WORDS`` or more that stand at an earlier place too."""
+    reach = PASSAGE_WORDS - PHRASE_WORDS + 1
+
+    def clear_spans(words: Column) -> Column:
+        """For every marked word its phrase's hash and the marks on both sides; also gaps that hold a whole window."""
+        beyond = F.size(words) - PHRASE_WORDS + 1
+        marks = F.filter(F.sequence(F.lit(0), beyond - 1), lambda i: F.pmod(F.xxhash64(F.get(words, i)), F.lit(MEAN_MARK_WORDS)) == 0)
+
+        def around(marks: Column) -> Column:
+            at = lambda i: F.when(i < 0, -1).otherwise(F.coalesce(F.get(marks, i), beyond))
+            phrases = F.transform(marks, lambda mark, i: F.struct(
+                F.xxhash64(F.slice(words, mark + 1, PHRASE_WORDS)).alias("hash"), at(i - 1).alias("start"), at(i + 1).alias("end")))
+            gaps = F.transform(F.sequence(F.lit(0), F.size(marks)), lambda i: F.struct(
+                F.lit(None).cast("bigint").alias("hash"), at(i - 1).alias("start"), at(i).alias("end")))
+            return F.concat(phrases, F.filter(gaps, lambda gap: gap["end"] - gap["start"] > reach))
+
+        return once(marks, around)
+
+    spans = F.when(F.size(F.col("words")) >= PASSAGE_WORDS, once(F.col("words"), clear_spans))
+    phrases = stored(rows.select("key", _words(F.col("whole")).alias("words")).select("key", F.inline(spans)), "phrases")
+    again = phrases.where("hash IS NOT NULL").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    clear = phrases.join(again, "hash").select("key", "start", "end").union(
+        phrases.where("hash IS NULL").select("key", "start", "end"))
+    # Between two phrases that occur once, windows are worth comparing if one fits.
+    suspects = _merged(clear, touching=False).where(F.col("end") - F.col("start") > reach).join(
+        whole_copies, "key", "left_anti").groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("clear"))
+
+    def windows(words: Column) -> Column:
+        half = PASSAGE_WORDS // 2
+        window = lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, half)).alias("head"),
+                                     F.xxhash64(F.slice(words, at + half + 1, PASSAGE_WORDS - half)).alias("tail"))
+        return F.flatten(F.transform("clear", lambda s: F.transform(F.sequence(s["start"] + 1, s["end"] - reach), window)))
+
+    sent = stored(rows.join(suspects, "key").select("key", "doc_id", F.inline(once(_words(F.col("whole")), windows))), "windows")
+    place = F.struct("doc_id", "key", "at")
+    first = sent.groupBy("head", "tail").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = sent.join(first, ["head", "tail"]).where(place != F.col("first"))
+    # In text that repeats itself, a copy can overlap the first one, which stays whole.
+    own = F.when(F.col("first.key") == F.col("key"), F.col("first.at") + PASSAGE_WORDS)
+    return copies.select("key", F.greatest("at", own).alias("start"), (F.col("at") + PASSAGE_WORDS).alias("end"))
+
+
+def _chunk_copies(rows: DataFrame) -> DataFrame:
+    """Word spans of the chunks of lines that stand at an earlier place too."""
+    split_up = once(F.split("whole", "\n"), lambda lines: once(chunk_ends(lines), lambda ends: _chunks(lines, ends)))
     chunks = rows.select("key", F.posexplode(split_up).alias("at", "chunk"))
     long_enough = (F.col("chunk.lines") > 1) | (F.char_length("chunk.text") >= LONG_LINE_CHARS)
     hashed = stored(chunks.where(long_enough & F.col("chunk.text").rlike(r"\S")).select(
@@ -74,22 +136,74 @@ def remove_repeated_chunks(documents: DataFrame, doc_id: str = "doc_id", text: s
     suspects = hashed.join(again, "hash").groupBy("key").agg(F.collect_set("at").alias("suspect"))
 
     # Only chunks whose hash occurs again have their bytes sent and compared.
-    picked = once(split_up, lambda all_chunks: F.transform(
-        "suspect", lambda at: F.struct(at.alias("at"), F.get(all_chunks, at)["text"].alias("chunk"))))
-    sent = stored(rows.join(suspects, "key").select("key", "doc_id", F.inline(picked)), "repeated-chunks")
-    place = F.struct("doc_id", "key", "at")
+    def picked(all_chunks: Column) -> Column:
+        return once(F.transform(all_chunks, lambda c: count_words(c["text"])), lambda sizes: F.transform("suspect", lambda at: F.struct(
+            F.aggregate(F.slice(sizes, 1, at), F.lit(0), lambda total, n: total + n.cast("int")).alias("start"),
+            F.get(sizes, at).cast("int").alias("words"), F.get(all_chunks, at)["text"].alias("chunk"))))
+
+    sent = stored(rows.join(suspects, "key").select("key", "doc_id", F.inline(once(split_up, picked))), "repeated-chunks")
+    place = F.struct("doc_id", "key", "start")
     first = sent.groupBy("chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = sent.join(first, "chunk").where(place != F.col("first")).groupBy("key").agg(F.collect_set("at").alias("copies"))
+    return sent.join(first, "chunk").where(place != F.col("first")).select("key", "start", (F.col("start") + F.col("words")).alias("end"))
+
+
+def _without(text: Column, copies: Column) -> Column:
+    """What remains of ``text`` without the word spans ``copies``, and what was removed."""
+    def cut(parts: Column) -> Column:
+        # Every part is a word with the white space before it; white space at the end is a part too.
+        n_words = F.size(parts) - F.when(F.element_at(parts, -1).rlike(r"\S"), 0).otherwise(1)
+        new_line = lambda i: (i == 0) | (i >= n_words) | F.coalesce(F.contains(F.get(parts, i), F.lit("\n")), F.lit(False))
+        joined = lambda start, end: F.array_join(F.slice(parts, start + 1, end - start), "")
+        space = lambda i: F.regexp_extract(F.coalesce(F.get(parts, i), F.lit("")), r"^\s*", 0)
+
+        def trimmed(span: Column) -> Column:
+            """The span without the few words at its edges that belong to lines of their own."""
+            start, end = span["start"], span["end"]
+            near = F.sequence(F.lit(0), F.lit(EDGE_WORDS))
+            later = F.coalesce(F.get(F.filter(near, lambda i: new_line(start + i)), F.lit(0)), F.lit(0))
+            sooner = F.coalesce(F.get(F.filter(near, lambda i: new_line(end - i)), F.lit(0)), F.lit(0))
+            fits = end - start - later - sooner >= PASSAGE_WORDS
+            to = F.when(fits, end - sooner).otherwise(end)
+            return F.struct(F.when(fits, start + later).otherwise(start).alias("start"),
+                            F.when(to >= n_words, F.size(parts)).otherwise(to).alias("end"))
+
+        def around(spans: Column) -> Column:
+            def kept(i: Column) -> Column:
+                start = F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"])
+                rest = joined(start, F.coalesce(F.get(spans, i)["start"], F.size(parts)))
+                gone = F.get(spans, i - 1)["start"]
+                between = F.when((gone > 0) & new_line(start), space(start)).otherwise(space(gone))
+                return F.when((i == 0) | (rest == ""), rest).otherwise(F.concat(between, F.ltrim(rest, F.lit(SPACES))))
+
+            removed = F.transform(spans, lambda s: F.btrim(joined(s["start"], s["end"]), F.lit(SPACES)))
+            return F.struct(F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), kept), "").alias("text"), removed.alias("removed"),
+                            F.aggregate(removed, F.lit(0), lambda total, r: total + F.size(F.split(r, "\n"))).alias("removed_lines"))
+
+        return once(F.transform(copies, trimmed), around)
+
+    return once(F.split(text, r"(?<=\S)(?=\s)"), cut)
 
-    def split_by_copies(all_chunks: Column) -> Column:
-        is_copy = lambda _, at: F.array_contains("copies", at)
-        goes = F.filter(all_chunks, is_copy)
-        return F.struct(
-            F.array_join(F.filter(all_chunks, lambda c, at: ~is_copy(c, at))["text"], "\n").alias("text"),
-            goes["text"].alias("removed"),
-            F.aggregate(goes, F.lit(0), lambda total, c: total + c["lines"]).alias("removed_lines"))
 
+def remove_repeated_chunks(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` with the copies of shared passages removed from their texts.
+
+    Returns ``text``, what remains of a text; ``removed``, the passages taken out in
+    order; ``removed_lines``, the number of lines they stood on; and ``row``, a struct of
+    the other columns.  A chunk of lines counts if it has two lines or more, or one long line.
+    The copy that stays is the one in the document with the lowest id (null first),
+    then the earliest.  Rows equal in id and text are one document and get the same
+    result.  A null text stays null, and an empty one empty.
+    """
+    others = [documents[c] for c in documents.columns if c != text]
+    rows = documents.select(
+        documents[doc_id].alias("doc_id"), document_key(documents[doc_id], documents[text]).alias("key"),
+        documents[text].alias("whole"), F.struct(*others).alias("row"))
+    # Rows equal in id and text would otherwise count as copies of each other.
+    whole_copies = stored(_whole_copies(rows), "whole-copies")
+    spans = whole_copies.select("key", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")).union(
+        _passage_copies(rows, whole_copies)).union(_chunk_copies(rows))
+    copies = _merged(spans, touching=True).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("copies"))
     untouched = F.struct(F.col("whole").alias("text"), F.array().cast("array<string>").alias("removed"),
                          F.lit(0).alias("removed_lines"))
-    result = F.when(F.col("copies").isNull(), untouched).otherwise(once(split_up, split_by_copies))
+    result = F.when(F.col("copies").isNull(), untouched).otherwise(_without(F.col("whole"), F.col("copies")))
     return rows.join(copies, "key", "left").select("row", F.inline(F.array(result)))

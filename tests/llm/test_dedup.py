@@ -79,3 +79,16 @@ def test_passage_of_short_lines_is_found_inside_other_text(spark):
     second = [r for r in remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect() if r.row.doc_id == 1][0]
     assert second.removed_lines >= 25
     assert "start 1" in second.text and "end 1" in second.text
+
+
+def cleaned(spark, texts: list[str]) -> list:
+    rows = [(i, t, None, None) for i, t in enumerate(texts)]
+    found = {r.row.doc_id: r for r in remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()}
+    return [found[i] for i in range(len(texts))]
+
+
+def test_passage_inside_a_longer_line_is_removed(spark):
+    for_one = [" ".join(f"{name}{i}" for i in range(30)) for name in ("red", "green", "blue", "grey")]
+    first, second = cleaned(spark, [f"{for_one[0]} {PASSAGE} {for_one[1]}", f"{for_one[2]} {PASSAGE} {for_one[3]}\nlast line"])
+    assert first.removed == [] and PASSAGE in first.text
+    assert second.removed == [PASSAGE] and second.text == f"{for_one[2]} {for_one[3]}\nlast line"
