@@ -92,3 +92,13 @@ def test_passage_inside_a_longer_line_is_removed(spark):
     first, second = cleaned(spark, [f"{for_one[0]} {PASSAGE} {for_one[1]}", f"{for_one[2]} {PASSAGE} {for_one[3]}\nlast line"])
     assert first.removed == [] and PASSAGE in first.text
     assert second.removed == [PASSAGE] and second.text == f"{for_one[2]} {for_one[3]}\nlast line"
+
+
+def test_passages_of_few_short_lines_are_removed_whole(spark):
+    around = lambda name, lines: "\n".join([f"{name} begins here", *lines, f"{name} ends here"])
+    passages = [[f"line {i} of {n} " + " ".join(f"w{n}x{i}x{j}" for j in range(8)) for i in range(n)] for n in (5, 8, 10)]
+    texts = [around(f"{name}{len(p)}", p) for name in ("first", "second") for p in passages]
+    found = cleaned(spark, texts)
+    for p, first, second in zip(passages, found[:3], found[3:]):
+        assert first.removed == [] and second.removed == ["\n".join(p)] and second.removed_lines == len(p)
+        assert second.text == around(f"second{len(p)}", [])
