@@ -102,3 +102,11 @@ def test_passages_of_few_short_lines_are_removed_whole(spark):
     for p, first, second in zip(passages, found[:3], found[3:]):
         assert first.removed == [] and second.removed == ["\n".join(p)] and second.removed_lines == len(p)
         assert second.text == around(f"second{len(p)}", [])
+
+
+def test_exact_copy_leaves_nothing(spark):
+    long_text = f"Lone title\n{PASSAGE}\nlone line\n{PASSAGE[::-1]}\nThe end\n"
+    texts = [long_text, "Short title\n\nA few words."]
+    found = cleaned(spark, texts * 2)
+    assert [r.text for r in found[:2]] == texts and [r.removed for r in found[:2]] == [[], []]
+    assert [r.text for r in found[2:]] == ["", ""] and [r.removed for r in found[2:]] == [[t.strip()] for t in texts]
