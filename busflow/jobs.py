@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from busflow import schemas
 from busflow.operators import normalize, quality
 from busflow.plans import data_tests, history, loads, producer, reports
 from busflow.plans.lake import Lake, retain_recent
@@ -18,6 +19,7 @@ from busflow.plans.pipeline import build_models as _build_models
 from busflow.session import prepare, run_dir, shared_root
 from busflow.sources import fetch
 from busflow.sources.tables import read_table, stream_table, write_replacing
+from busflow.sources.topics import Topics
 
 
 def _models(spark: SparkSession, root: str) -> Models:
@@ -296,24 +298,37 @@ def request_urls(spark: SparkSession, root: str) -> DataFrame:
     return fetch.request_urls(normalize.line_catalog(_responses(spark, root)))
 
 
+def _published(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Publish ``messages`` to their topics and read back what was published."""
+    topics = Topics(spark, run_dir(spark, "topics"))
+    topics.publish(messages, 0, producer.PLACE)
+    return topics.read(producer.FURTHER_DDL)
+
+
 def ingest_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Flat 26-field arrival messages from the captured arrival responses."""
-    return normalize.ingest_arrivals(_responses(spark, root))
+    """Publish the arrivals of all captured responses; each message's place and 26 fields."""
+    sent = _published(spark, producer.arrival_feed(_responses(spark, root)))
+    return sent.select("response_id", "pos", normalize.message_fields(F.col("value"), schemas.ARRIVALS_TOPIC).alias("m")).select(
+        "response_id", "pos", "m.*")
 
 
 def ingest_line_status(spark: SparkSession, root: str) -> DataFrame:
-    """One 7-field message per status of each line in the captured status responses."""
-    return normalize.ingest_line_status(_responses(spark, root))
+    """Publish the statuses of all captured responses; each message's place and 7 fields."""
+    sent = _published(spark, producer.status_feed(_responses(spark, root)))
+    fields = normalize.message_fields(F.col("value"), schemas.STATUS_TOPIC).alias("m")
+    return sent.select("response_id", F.col("pos").alias("line_pos"), "status_pos", fields).select(
+        "response_id", "line_pos", "status_pos", "m.*")
 
 
 def ingest_stop_points(spark: SparkSession, root: str) -> DataFrame:
-    """One 5-field stop message per stop and capture, first listing kept."""
-    return normalize.ingest_stop_points(_responses(spark, root))
+    """Publish the stops of every capture, first listing kept; each message's capture and 5 fields."""
+    sent = _published(spark, producer.stop_feed(_responses(spark, root)))
+    return sent.select("poll_id", normalize.message_fields(F.col("value"), schemas.STOPS_TOPIC).alias("m")).select("poll_id", "m.*")
 
 
 def ingest_all_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Every message the producer publishes, as (topic, value)."""
-    return producer.all_feeds(_responses(spark, root))
+    """Publish every message of the captured responses to its topic; the messages as published."""
+    return _published(spark, producer.feeds(_responses(spark, root))).select("topic", "value")
 
 
 def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -390,11 +405,11 @@ def retain_recent_landing(spark: SparkSession, root: str) -> DataFrame:
     return retain_recent(read_table(spark, root, "feed_messages"))
 
 
-def lake_models(lake) -> Models:
-    """Models over the raw tables a lake's loads maintain.  The landing order of a
-    record, (msg_partition, msg_offset), stands in for ``ingest_seq``."""
+def lake_models(lake, order: tuple[str, str] = ("msg_partition", "msg_offset")) -> Models:
+    """Models over the raw tables a lake's loads maintain.  A record's ``order`` stands in
+    for ``ingest_seq``."""
     def raw(feed: str) -> DataFrame:
-        return lake.raw(feed).withColumn("ingest_seq", F.struct("msg_partition", "msg_offset"))
+        return lake.raw(feed).withColumn("ingest_seq", F.struct(*order))
 
     return Models(raw("arrivals"), raw("line_status"), raw("stop_points"))
 
@@ -406,6 +421,27 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return _build_models(spark, lake_models(lake), f"{lake.root}/warehouse", tests=data_tests.ALL_TESTS)
 
 
+def replay_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Publish, land and load all captured responses, build and test the models; rows at every stage.
+
+    Returns ``(stage, name, rows)``.  All steps work on what the step before has stored, in a
+    lake of their own, so equal captures give equal counts.
+    """
+    lake = Lake(spark, run_dir(spark, "replay"))
+    topics = Topics(spark, f"{lake.root}/topics")
+    topics.publish(producer.feeds(_responses(spark, root)), 0, producer.PLACE)
+    published = {r["topic"]: r["total"] for r in topics.totals().collect()}
+    lake.land(topics.stream())
+    rows = [("published", feed.name, published.get(feed.topic, 0)) for feed in loads.FEEDS.values()]
+    for feed, loaded, quarantined in lake.scheduled_load().collect():
+        rows += [("loaded", feed, loaded), ("quarantined", feed, quarantined)]
+    # Topics deal their messages over the partitions in turn, so this is the order of the captures.
+    models = lake_models(lake, ("msg_offset", "msg_partition"))
+    built = _build_models(spark, models, f"{lake.root}/warehouse", tests=data_tests.ALL_TESTS)
+    rows += [("model", name, count) for name, count in built.collect()]
+    return spark.createDataFrame(rows, "stage string, name string, rows bigint")
+
+
 def full_refresh_sql() -> str:
     """Reference SQL of :func:`full_refresh`: model counts over the loaded tables,
     with the landing order (msg_partition, msg_offset) as the load order."""

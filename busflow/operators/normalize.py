@@ -175,17 +175,18 @@ def stop_listings(responses: DataFrame) -> DataFrame:
     return stops.where(F.col("s").isNotNull()).select(*keep, "pos", "s.*")
 
 
-def ingest_stop_points(responses: DataFrame) -> DataFrame:
+def ingest_stop_points(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One 5-field row per stop and capture (``poll_id``) from the successful stop-list responses.
 
     A stop listed by several lines of a capture keeps the listing of the earliest
     response (by ``fetched_at``, then ``response_id``), then the lowest position.
+    ``carry`` names columns of :func:`stop_listings` to keep.
     """
     first = keep_one(
         stop_listings(responses), ["poll_id", "naptanId"],
         [F.col("fetched_at"), F.col("response_id"), F.col("pos")], "min",
     )
-    return first.select("poll_id", *schemas.STOP_NAMES)
+    return first.select("poll_id", *schemas.STOP_NAMES, *carry)
 
 
 def line_catalog(responses: DataFrame, n: int = 100) -> DataFrame:
@@ -251,6 +252,12 @@ def stop_messages(stops: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return _messages(stops, schemas.STOPS_TOPIC, schemas.STOP_NAMES, keep)
 
 
+def message_fields(value: Column, topic: str) -> Column:
+    """The fields of a message that this module encoded, as a struct; instants stay text."""
+    kinds = {schemas.L: "bigint", schemas.D: "double"}
+    return F.from_json(value, ", ".join(f"`{n}` {kinds.get(t, 'string')}" for n, t in schemas.FIELDS_OF_TOPIC[topic]))
+
+
 # --- decoding landed messages -----------------------------------------------------
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "VOID")

@@ -76,3 +76,4 @@ RAW_SCHEMAS = {
 ARRIVALS_TOPIC = "arrivals-feed"
 STATUS_TOPIC = "line-status-feed"
 STOPS_TOPIC = "stop-points-feed"
+FIELDS_OF_TOPIC = {ARRIVALS_TOPIC: ARRIVAL_FIELDS, STATUS_TOPIC: STATUS_FIELDS, STOPS_TOPIC: STOP_FIELDS}

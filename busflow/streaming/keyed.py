@@ -84,7 +84,7 @@ def start_keyed(
     return start_with_partitions(stream.sparkSession, writer, state_partitions)
 
 
-def _newest(spark: SparkSession, changelog: str, keys: list[str], base: str | None) -> DataFrame:
+def newest(spark: SparkSession, changelog: str, keys: list[str], base: str | None = None) -> DataFrame:
     """Newest row per key (tombstones included) over the base and the later changelog."""
     log = spark.read.parquet(changelog)
     if base is not None:
@@ -106,7 +106,7 @@ def compact(spark: SparkSession, changelog: str, keys: list[str], base: str) ->
     every change ever logged.  Run it now and then, while or after the stream
     runs; nothing is deleted.
     """
-    return write_replacing(_newest(spark, changelog, keys, base), base)
+    return write_replacing(newest(spark, changelog, keys, base), base)
 
 
 def current(spark: SparkSession, changelog: str, keys: list[str], schema_columns: list[str],
@@ -115,7 +115,7 @@ def current(spark: SparkSession, changelog: str, keys: list[str], schema_columns
 
     With ``base`` (see :func:`compact`) only the changelog after it is read.
     """
-    newest = _newest(spark, changelog, keys, base)
-    if DELETED_COLUMN in newest.columns:
-        newest = newest.where(~F.coalesce(F.col(DELETED_COLUMN), F.lit(False)))
-    return newest.select(*schema_columns)
+    rows = newest(spark, changelog, keys, base)
+    if DELETED_COLUMN in rows.columns:
+        rows = rows.where(~F.coalesce(F.col(DELETED_COLUMN), F.lit(False)))
+    return rows.select(*schema_columns)
