@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,11 @@ class Folders:
         system, there = self._at(path)
         return sorted(f.getPath().getName() for f in system.listStatus(there)) if system.exists(there) else []
 
+    def modified(self, path: str) -> dt.datetime:
+        """When a folder's contents last changed, in UTC."""
+        system, there = self._at(path)
+        return dt.datetime.fromtimestamp(system.getFileStatus(there).getModificationTime() / 1000, dt.timezone.utc)
+
     def move(self, source: str, target: str) -> None:
         """Give a folder another name; ``target`` must not exist."""
         system, there = self._at(source)
