@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from busflow import schemas
 from busflow.operators import normalize, quality
-from busflow.plans import data_tests, history, loads, producer, reports
+from busflow.plans import data_tests, history, loads, producer, reports, service
 from busflow.plans.lake import Lake, retain_recent
 from busflow.plans.pipeline import Models, model_counts_sql, with_stored_arrivals
 from busflow.plans.pipeline import build_models as _build_models
 from busflow.session import prepare, run_dir, shared_root
 from busflow.sources import fetch
+from busflow.sources.dated import DatedTable
 from busflow.sources.tables import read_table, stream_table, write_replacing
 from busflow.sources.topics import Topics
 
@@ -179,6 +180,12 @@ def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return history.prediction_accuracy(_models(spark, root).arrivals_raw)
 
 
+def line_speeds(spark: SparkSession, root: str) -> DataFrame:
+    """Rides between stops and their median speed, per line, direction and hour."""
+    m = _models(spark, root)
+    return service.line_speeds(m.arrivals_raw, m.stop_points_raw)
+
+
 def stop_dwell_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Enriched arrivals counted per stop and UTC hour."""
     return history.stop_dwell_by_hour(_models(spark, root).int_arrivals_enriched)
@@ -331,6 +338,11 @@ def ingest_all_feeds(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, producer.feeds(_responses(spark, root))).select("topic", "value")
 
 
+def capture_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The times in which a line or the status feed gave no usable answer."""
+    return service.capture_gaps(_responses(spark, root))
+
+
 def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
     """The captured responses that yield nothing, with the reason."""
     return normalize.rejected_responses(_responses(spark, root))
@@ -379,6 +391,25 @@ def load_stop_points(spark: SparkSession, root: str) -> DataFrame:
     return _lake(spark, root, ("stop_points",)).raw("stop_points")
 
 
+def compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Append the loaded arrivals to a history stored by landing date, merge its small files; rows and files of each date."""
+    prepare(spark)
+    feed = loads.FEEDS["arrivals"]
+    rows = loads.validate(read_table(spark, root, "feed_messages"), feed).where(F.col("outcome") == loads.LOADED)
+    rows = rows.select(*[n for n, _ in feed.fields], "msg_partition", "msg_offset", F.to_date("landed_at").alias("ingest_date"))
+    history = DatedTable(spark, run_dir(spark, "history"), rows.schema)
+    # A partition of the topic at a time, as its consumers deliver them.
+    for partition, in rows.select("msg_partition").distinct().orderBy("msg_partition").collect():
+        history.append(rows.where(F.col("msg_partition").eqNullSafe(F.lit(partition))))
+    before = history.files()
+    history.compact()
+    after = history.files()
+    files = [(date, n, after[date]) for date, n in before.items()]
+    counts = history.read().groupBy("ingest_date").agg(F.count("*").alias("num_rows"), F.countDistinct("id").alias("num_predictions"))
+    by_date = spark.createDataFrame(files, "date string, files_before bigint, files_after bigint")
+    return counts.join(F.broadcast(by_date), F.col("ingest_date").cast("string") == F.col("date")).drop("date")
+
+
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     """Feed messages that fail their feed's fixed schema."""
     prepare(spark)

@@ -100,8 +100,8 @@ def check_freshness(
     and a status.
 
     ``sources`` maps a name to (DataFrame, instant column).  Ages are whole
-    seconds, rounded down, negative when the newest instant is after ``as_of``.
-    A source is 'error' when older than ``error_after`` or when it has no
+    seconds, rounded down, negative when the newest instant is after ``as_of``;
+    the status goes by the exact age.  A source is 'error' when older than ``error_after`` or when it has no
     instant at all, 'warn' when older than ``warn_after``, else 'pass'.
     ``as_of`` defaults to the current time.
     """
@@ -110,12 +110,12 @@ def check_freshness(
     for name, (df, column) in sources.items():
         newest = df.agg(F.max(column).alias("loaded_at"))
         micros = F.unix_micros(now) - F.unix_micros(F.col("loaded_at"))
-        age = F.floor(micros / F.lit(1_000_000)).cast("long")
+        older = lambda seconds: F.col("age") > F.lit(seconds * 1_000_000)
         parts.append(
-            newest.select(F.lit(name).alias("source"), "loaded_at", age.alias("age_seconds")).select(
-                "source", "loaded_at", "age_seconds",
-                F.when(F.col("age_seconds").isNull() | (F.col("age_seconds") > error_after), "error")
-                .when(F.col("age_seconds") > warn_after, "warn")
+            newest.select(F.lit(name).alias("source"), "loaded_at", micros.alias("age")).select(
+                "source", "loaded_at", F.floor(F.col("age") / 1_000_000).cast("long").alias("age_seconds"),
+                F.when(F.col("age").isNull() | older(error_after), "error")
+                .when(older(warn_after), "warn")
                 .otherwise("pass")
                 .alias("status"),
             )

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busflow.plans import history, models, reports, staging
+from busflow.plans import history, models, reports, service, staging
 from busflow.sources.tables import read_table, write_replacing
 
 # Order in which the models are built and reported.
@@ -55,6 +55,8 @@ MODEL_SQL: dict[str, tuple[str, tuple[str, ...]]] = {
     "arrival_delays": (history.ARRIVAL_DELAYS_SQL, ("line_status_history",)),
     "disruption_impact": (history.DISRUPTION_IMPACT_SQL, ("line_status_history", "arrival_delays")),
     "headway_regularity": (history.HEADWAY_REGULARITY_SQL, ("arrival_delays",)),
+    "line_speeds": (service.LINE_SPEEDS_SQL, ("arrival_delays",)),
+    "capture_gaps": (service.CAPTURE_GAPS_SQL, ()),
     "prediction_accuracy": (history.PREDICTION_ACCURACY_SQL, ()),
     "stop_dwell_by_hour": (history.STOP_DWELL_BY_HOUR_SQL, ("int_arrivals_enriched",)),
 }

@@ -36,6 +36,12 @@ class Folders:
         system, there = self._at(path)
         return dt.datetime.fromtimestamp(system.getFileStatus(there).getModificationTime() / 1000, dt.timezone.utc)
 
+    def content(self, path: str) -> tuple[int, int]:
+        """(number, bytes) of the files with rows in a folder."""
+        system, there = self._at(path)
+        sizes = [f.getLen() for f in system.listStatus(there) if f.isFile() and f.getPath().getName()[0] not in "._"]
+        return len(sizes), sum(sizes)
+
     def move(self, source: str, target: str) -> None:
         """Give a folder another name; ``target`` must not exist."""
         system, there = self._at(source)
