@@ -16,6 +16,7 @@ from busflow.plans import data_tests, history, loads, producer, reports, service
 from busflow.plans.lake import Lake, retain_recent
 from busflow.plans.pipeline import Models, model_counts_sql, with_stored_arrivals
 from busflow.plans.pipeline import build_models as _build_models
+from busflow.plans.tested import TestedLoads
 from busflow.session import prepare, run_dir, shared_root
 from busflow.sources import fetch
 from busflow.sources.dated import DatedTable
@@ -391,6 +392,12 @@ def load_stop_points(spark: SparkSession, root: str) -> DataFrame:
     return _lake(spark, root, ("stop_points",)).raw("stop_points")
 
 
+def load_tested_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Test every landed arrivals file, load those that pass and hold back the others; a row a file."""
+    prepare(spark)
+    return TestedLoads(spark, run_dir(spark, "tested")).load(read_table(spark, root, "feed_messages"))
+
+
 def compact_history(spark: SparkSession, root: str) -> DataFrame:
     """Append the loaded arrivals to a history stored by landing date, merge its small files; rows and files of each date."""
     prepare(spark)
