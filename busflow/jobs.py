@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from busflow import schemas
 from busflow.operators import normalize, quality
-from busflow.plans import data_tests, history, loads, producer, reports, service
+from busflow.plans import data_tests, history, loads, producer, rebuild, reports, service
 from busflow.plans.lake import Lake, retain_recent
 from busflow.plans.pipeline import Models, model_counts_sql, with_stored_arrivals
 from busflow.plans.pipeline import build_models as _build_models
@@ -480,6 +480,23 @@ def replay_captures(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, name string, rows bigint")
 
 
+def republish_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the stored raw tables again, rebuild them from the messages and compare; the messages as published.
+
+    The rows that differ are stored next to the rebuilt tables, below ``differences``.
+    """
+    prepare(spark)
+    tables = {feed: read_table(spark, root, name) for feed, name in rebuild.RAW_TABLES.items()}
+    lake = Lake(spark, run_dir(spark, "rebuild"))
+    topics = Topics(spark, f"{lake.root}/topics")
+    topics.publish(rebuild.history_messages(tables), 0, ["ingest_seq"])
+    lake.land(topics.stream())
+    lake.scheduled_load()
+    for feed, stored in tables.items():
+        rebuild.differences(stored, lake.raw(feed), loads.FEEDS[feed].fields).write.parquet(f"{lake.root}/differences/{feed}")
+    return topics.read("ingest_seq bigint").select("topic", "ingest_seq", "value")
+
+
 def full_refresh_sql() -> str:
     """Reference SQL of :func:`full_refresh`: model counts over the loaded tables,
     with the landing order (msg_partition, msg_offset) as the load order."""
