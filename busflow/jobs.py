@@ -293,7 +293,13 @@ def run_all_tests(spark: SparkSession, root: str) -> DataFrame:
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, root, "api_responses")
+    return _dealt_out(read_table(spark, root, "api_responses"))
+
+
+def _dealt_out(texts: DataFrame) -> DataFrame:
+    """``texts`` over all cores.  JSON is small to store and long to parse, so a table of few files has too few tasks."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts if texts.rdd.getNumPartitions() >= cores else texts.repartition(cores)
 
 
 def line_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +363,7 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
 def decode_arrival_messages(spark: SparkSession, root: str) -> DataFrame:
     """Arrival messages decoded back into their 26 fields, instants as text."""
     prepare(spark)
-    return normalize.decode_arrival_messages(read_table(spark, root, "feed_messages"))
+    return normalize.decode_arrival_messages(_dealt_out(read_table(spark, root, "feed_messages")))
 
 
 # --- landing and loading --------------------------------------------------------
@@ -420,7 +426,7 @@ def compact_history(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     """Feed messages that fail their feed's fixed schema."""
     prepare(spark)
-    return loads.quarantined_messages(read_table(spark, root, "feed_messages")).select(
+    return loads.quarantined_messages(_dealt_out(read_table(spark, root, "feed_messages"))).select(
         "topic", "msg_partition", "msg_offset", "value", "landed_at"
     )
 

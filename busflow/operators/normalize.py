@@ -12,6 +12,7 @@ becomes NULL on its own.  Everything stays inside Spark expressions.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,7 @@ _TEXT_NAMES = sorted(
 # A quote inside a JSON string follows a backslash, so this matches field names only.
 _DECIMAL_TEXT = (r'(?<!\\)("(?:' + "|".join(map(re.escape, _TEXT_NAMES)) + r')"\s*:\s*)'
                  r'(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))(?=\s*[,}])')
+_DECIMAL = r":\s*-?\d+[.eE]"
 # A longer body is split into its elements while it is read; a VARIANT's size is limited.
 PARSED_AT_ONCE = 16 * 1024 * 1024
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
@@ -67,12 +69,24 @@ def _closed(body: Column) -> Column:
     return F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]"))
 
 
+def _exact(body: Column) -> Column:
+    """The body with decimal numbers quoted where a text field has one."""
+    # Most bodies hold no decimal number at all, which a short pattern tells fast.
+    return F.when(body.rlike(_DECIMAL), F.regexp_replace(body, _DECIMAL_TEXT, '$1"$2"')).otherwise(body)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def parse_body(body: Column) -> Column:
     """The body as a VARIANT, or NULL when it is not exactly one JSON value."""
-    exact = F.regexp_replace(body, _DECIMAL_TEXT, '$1"$2"')
-    parsed = F.transform(F.array(F.try_parse_json(_closed(exact))), lambda v: F.when(
-        F.try_variant_get(v, "$[1]", "bigint") == F.xxhash64(exact), F.try_variant_get(v, "$[0]", "variant")))
-    return F.get(parsed, 0)
+    def parsed(exact: Column) -> Column:
+        return _once(F.try_parse_json(_closed(exact)), lambda v: F.when(
+            F.try_variant_get(v, "$[1]", "bigint") == F.xxhash64(exact), F.try_variant_get(v, "$[0]", "variant")))
+
+    return _once(_exact(body), parsed)
 
 
 def elements(body: Column, parsed: Column | None = None) -> Column:
@@ -81,7 +95,7 @@ def elements(body: Column, parsed: Column | None = None) -> Column:
     ``parsed`` is the body's :func:`parse_body` where it is at hand.  A single element
     too large for a VARIANT fails the job, so that it isn't taken for bad input.
     """
-    exact = F.regexp_replace(body, _DECIMAL_TEXT, '$1"$2"')
+    exact = _exact(body)
     ends = F.get(F.from_json(_closed(exact), "array<string>", _STRICT), 1) == F.xxhash64(exact).cast("string")
     too_large = F.when(F.ltrim(body).startswith("["), F.raise_error(F.lit("a response holds an element too large to parse")))
     split = F.when(ends, F.coalesce(F.from_json(exact, "array<variant>", _STRICT), too_large.cast("array<variant>")))
