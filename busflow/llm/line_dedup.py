@@ -1,11 +1,14 @@
 """Removal of passages that documents share.
 
-Three kinds of copies are looked for: whole texts; runs of ``PASSAGE_WORDS`` words or
-more, wherever they begin and end; and content-defined chunks of lines, which can be
-shorter.  Of each, every copy but the first is removed.
-
-Runs are found by their windows of ``PASSAGE_WORDS`` words.  Only a window whose marked
-words all begin phrases that occur again can have a copy, so few windows are compared.
+Two kinds of copies are looked for: whole texts, and runs of ``PASSAGE_WORDS`` words or
+more, wherever they begin and end, in one line or over many.  Of each, every copy but the
+first is removed.
+
+A rolling hash cuts texts into chunks: a chunk begins at every word whose hash is divisible
+by ``MEAN_CHUNK_WORDS``, so the same passage has the same chunks whatever stands around it.
+Chunks that begin with a phrase found elsewhere are compared word by word with those at
+the phrase's first place, from its first word on to the right and to the left.  What agrees is
+joined over neighbouring chunks, and goes if it is long enough.
 """
 
 from __future__ import annotations
@@ -15,53 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from busflow.llm.keys import document_key, once
-from busflow.llm.mixing import count_words
 from busflow.llm.stored import stored
+from busflow.operators.joins import fits_broadcast, sized
 
-LONG_LINE_CHARS = 120
-MEAN_LINES = 3
 PASSAGE_WORDS = 50
 PHRASE_WORDS = 8
-MEAN_MARK_WORDS = 8
+MEAN_CHUNK_WORDS = 8
 EDGE_WORDS = 5
 SPACES = " \t\n\x0b\f\r"
 
 
-def chunk_ends(lines: Column) -> Column:
-    """Positions of the last line of every chunk.
-
-    A chunk ends where the rolling hash of three lines is divisible by
-    ``MEAN_LINES`` and that of the line before isn't, so short lines don't stand
-    alone.  A long line is a chunk by itself, so a passage in one line
-    is found whatever stands around it.
-    """
-    last = F.size(lines) - 1
-    line = lambda i: F.coalesce(F.get(lines, i), F.lit(""))
-    long = lambda i: F.char_length(line(i)) >= LONG_LINE_CHARS
-
-    def turns(i: Column) -> Column:
-        rolling = F.xxhash64(line(i)).bitwiseXOR(
-            F.shiftleft(F.xxhash64(line(i - 1)), 1)).bitwiseXOR(F.shiftleft(F.xxhash64(line(i - 2)), 2))
-        return F.pmod(rolling, F.lit(MEAN_LINES)) == 0
-
-    def ends_here(i: Column) -> Column:
-        return (i == last) | long(i) | long(i + 1) | (turns(i) & ~turns(i - 1))
-
-    return F.filter(F.sequence(F.lit(0), last), ends_here)
-
-
-def _chunks(lines: Column, ends: Column) -> Column:
-    """Text and number of lines of every chunk."""
-    def chunk(end: Column, at: Column) -> Column:
-        start = F.when(at == 0, 0).otherwise(F.get(ends, at - 1) + 1)
-        return F.struct(F.array_join(F.slice(lines, start + 1, end - start + 1), "\n").alias("text"),
-                        (end - start + 1).alias("lines"))
-
-    return F.transform(ends, chunk)
-
-
 def _words(text: Column) -> Column:
-    return F.split(F.btrim(text, F.lit(SPACES)), r"\s+")
+    """The words of a text.  Plain replacements are several times faster than a pattern."""
+    for space in SPACES[1:]:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _merged(spans: DataFrame, touching: bool) -> DataFrame:
@@ -74,77 +45,78 @@ def _merged(spans: DataFrame, touching: bool) -> DataFrame:
     return numbered.groupBy("key", "island").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("island")
 
 
-def _whole_copies(rows: DataFrame) -> DataFrame:
+def _whole_copies(texts: DataFrame) -> DataFrame:
     """Keys of the documents whose whole text an earlier one has."""
-    texts = stored(rows.where(F.col("whole").rlike(r"\S")).select("key", "doc_id", F.unhex(F.md5("whole")).alias("hash")), "text-hashes")
     place = F.struct("doc_id", "key")
-    first = texts.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return texts.join(first, "hash").where(place != F.col("first")).select("key").distinct()
+    hashed = texts.where("text_hash IS NOT NULL").select("key", "doc_id", "text_hash")
+    first = hashed.groupBy("text_hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return hashed.join(first, "text_hash").where(place != F.col("first")).select("key").distinct()
 
 
-def _passage_copies(rows: DataFrame, whole_copies: DataFrame) -> DataFrame:
-    """Word spans of the runs of ``PASSAGE_WORDS`` or more that stand at an earlier place too."""
-    reach = PASSAGE_WORDS - PHRASE_WORDS + 1
-
-    def clear_spans(words: Column) -> Column:
-        """For every marked word its phrase's hash and the marks on both sides; also gaps that hold a whole window."""
-        beyond = F.size(words) - PHRASE_WORDS + 1
-        marks = F.filter(F.sequence(F.lit(0), beyond - 1), lambda i: F.pmod(F.xxhash64(F.get(words, i)), F.lit(MEAN_MARK_WORDS)) == 0)
-
-        def around(marks: Column) -> Column:
-            at = lambda i: F.when(i < 0, -1).otherwise(F.coalesce(F.get(marks, i), beyond))
-            phrases = F.transform(marks, lambda mark, i: F.struct(
-                F.xxhash64(F.slice(words, mark + 1, PHRASE_WORDS)).alias("hash"), at(i - 1).alias("start"), at(i + 1).alias("end")))
-            gaps = F.transform(F.sequence(F.lit(0), F.size(marks)), lambda i: F.struct(
-                F.lit(None).cast("bigint").alias("hash"), at(i - 1).alias("start"), at(i).alias("end")))
-            return F.concat(phrases, F.filter(gaps, lambda gap: gap["end"] - gap["start"] > reach))
-
-        return once(marks, around)
-
-    spans = F.when(F.size(F.col("words")) >= PASSAGE_WORDS, once(F.col("words"), clear_spans))
-    phrases = stored(rows.select("key", _words(F.col("whole")).alias("words")).select("key", F.inline(spans)), "phrases")
-    again = phrases.where("hash IS NOT NULL").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    clear = phrases.join(again, "hash").select("key", "start", "end").union(
-        phrases.where("hash IS NULL").select("key", "start", "end"))
-    # Between two phrases that occur once, windows are worth comparing if one fits.
-    suspects = _merged(clear, touching=False).where(F.col("end") - F.col("start") > reach).join(
-        whole_copies, "key", "left_anti").groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("clear"))
-
-    def windows(words: Column) -> Column:
-        half = PASSAGE_WORDS // 2
-        window = lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, half)).alias("head"),
-                                     F.xxhash64(F.slice(words, at + half + 1, PASSAGE_WORDS - half)).alias("tail"))
-        return F.flatten(F.transform("clear", lambda s: F.transform(F.sequence(s["start"] + 1, s["end"] - reach), window)))
-
-    sent = stored(rows.join(suspects, "key").select("key", "doc_id", F.inline(once(_words(F.col("whole")), windows))), "windows")
-    place = F.struct("doc_id", "key", "at")
-    first = sent.groupBy("head", "tail").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = sent.join(first, ["head", "tail"]).where(place != F.col("first"))
-    # In text that repeats itself, a copy can overlap the first one, which stays whole.
-    own = F.when(F.col("first.key") == F.col("key"), F.col("first.at") + PASSAGE_WORDS)
-    return copies.select("key", F.greatest("at", own).alias("start"), (F.col("at") + PASSAGE_WORDS).alias("end"))
+def chunk_starts(words: Column) -> Column:
+    """Positions of the words that begin a chunk.
+
+    A run of ``PASSAGE_WORDS`` words always holds one with the whole of its phrase: where no
+    hash is divisible for as long, every word begins a chunk.
+    """
+    beyond = F.size(words) - PHRASE_WORDS + 1
+    room = PASSAGE_WORDS - PHRASE_WORDS + 1
+    marked = F.filter(F.sequence(F.lit(0), beyond - 1), lambda i: F.pmod(F.xxhash64(F.get(words, i)), F.lit(MEAN_CHUNK_WORDS)) == 0)
+
+    def filled(marks: Column) -> Column:
+        at = lambda i: F.when(i < 0, -1).otherwise(F.coalesce(F.get(marks, i), beyond))
+        long_gaps = F.filter(F.sequence(F.lit(0), F.size(marks)), lambda i: at(i) - at(i - 1) > room)
+        between = F.flatten(F.transform(long_gaps, lambda i: F.sequence(at(i - 1) + 1, at(i) - 1)))
+        return F.when(F.size(long_gaps) == 0, marks).otherwise(F.sort_array(F.concat(marks, between)))
+
+    return once(marked, filled)
+
 
+def _chunks(words: Column) -> Column:
+    """For every chunk the hash of its first phrase, where the chunk before it starts, and its own start and end."""
+    def described(starts: Column) -> Column:
+        return F.transform(starts, lambda at, i: F.struct(
+            F.xxhash64(F.slice(words, at + 1, PHRASE_WORDS)).alias("hash"), F.when(i == 0, 0).otherwise(F.get(starts, i - 1)).alias("before"),
+            at.alias("at"), F.coalesce(F.get(starts, i + 1), F.size(words)).alias("end")))
 
-def _chunk_copies(rows: DataFrame) -> DataFrame:
-    """Word spans of the chunks of lines that stand at an earlier place too."""
-    split_up = once(F.split("whole", "\n"), lambda lines: once(chunk_ends(lines), lambda ends: _chunks(lines, ends)))
-    chunks = rows.select("key", F.posexplode(split_up).alias("at", "chunk"))
-    long_enough = (F.col("chunk.lines") > 1) | (F.char_length("chunk.text") >= LONG_LINE_CHARS)
-    hashed = stored(chunks.where(long_enough & F.col("chunk.text").rlike(r"\S")).select(
-        "key", "at", F.xxhash64("chunk.text").alias("hash")), "line-chunks")
-    again = hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    suspects = hashed.join(again, "hash").groupBy("key").agg(F.collect_set("at").alias("suspect"))
+    return F.when(F.size(words) >= PASSAGE_WORDS, once(chunk_starts(words), described))
 
-    # Only chunks whose hash occurs again have their bytes sent and compared.
-    def picked(all_chunks: Column) -> Column:
-        return once(F.transform(all_chunks, lambda c: count_words(c["text"])), lambda sizes: F.transform("suspect", lambda at: F.struct(
-            F.aggregate(F.slice(sizes, 1, at), F.lit(0), lambda total, n: total + n.cast("int")).alias("start"),
-            F.get(sizes, at).cast("int").alias("words"), F.get(all_chunks, at)["text"].alias("chunk"))))
 
-    sent = stored(rows.join(suspects, "key").select("key", "doc_id", F.inline(once(split_up, picked))), "repeated-chunks")
-    place = F.struct("doc_id", "key", "start")
-    first = sent.groupBy("chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return sent.join(first, "chunk").where(place != F.col("first")).select("key", "start", (F.col("start") + F.col("words")).alias("end"))
+def _agreeing(one: Column, other: Column) -> Column:
+    """How many words two lists have in common from their beginning on."""
+    def differing(pairs: Column) -> Column:
+        return F.when(F.array_position(pairs, False) == 0, F.size(pairs)).otherwise(F.array_position(pairs, False) - 1)
+
+    return F.when(one == other, F.size(one)).otherwise(
+        once(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), differing)).cast("int")
+
+
+def _passage_copies(rows: DataFrame, texts: DataFrame, whole_copies: DataFrame) -> DataFrame:
+    """Word spans of the runs of ``PASSAGE_WORDS`` or more that stand at an earlier place too."""
+    chunks = texts.join(sized(whole_copies), "key", "left_anti").select("key", F.inline("chunks"))
+    again = stored(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-phrases")
+    suspects = stored(chunks.join(sized(again), "hash", "left_semi").groupBy("key").agg(
+        F.collect_set(F.struct("hash", "before", "at", "end")).alias("chunks")), "suspect-chunks")
+
+    def with_words(words: Column) -> Column:
+        part = lambda start, end: F.slice(words, start + 1, end - start)
+        return F.transform("chunks", lambda c: F.struct(
+            c["hash"].alias("hash"), c["at"].alias("at"), F.array_join(part(c["before"], c["at"]), " ").alias("left"),
+            F.array_join(part(c["at"], c["end"] + PHRASE_WORDS), " ").alias("right")))
+
+    suspicious = rows.join(sized(suspects.select("key")), "key", "left_semi").join(suspects, "key")
+    sent = stored(suspicious.select("key", "doc_id", F.inline(once(_words(F.col("whole")), with_words))), "chunk-words")
+    place = ["doc_id", "key", "at"]
+    first = sent.groupBy("hash").agg(F.min(F.struct(*place, "left", "right")).alias("first"))
+    copies = sent.join(first, "hash").where(F.struct(*place) != F.struct(*[F.col(f"first.{c}") for c in place]))
+    listed = lambda column: F.array_remove(F.split(column, " "), "")
+    to_right = _agreeing(listed(F.col("right")), listed(F.col("first.right")))
+    to_left = _agreeing(F.reverse(listed(F.col("left"))), F.reverse(listed(F.col("first.left"))))
+    found = copies.select("key", "at", "first", to_right.alias("to_right"), to_left.alias("to_left")).where(F.col("to_right") >= PHRASE_WORDS)
+    # In text that repeats itself, a copy can overlap the first one, which stays whole.
+    own = F.when(F.col("first.key") == F.col("key"), F.col("first.at") + F.col("to_right"))
+    spans = found.select("key", F.greatest(F.col("at") - F.col("to_left"), own).alias("start"), (F.col("at") + F.col("to_right")).alias("end"))
+    return _merged(spans.where("end > start"), touching=True).where(F.col("end") - F.col("start") >= PASSAGE_WORDS)
 
 
 def _without(text: Column, copies: Column) -> Column:
@@ -189,7 +161,7 @@ def remove_repeated_chunks(documents: DataFrame, doc_id: str = "doc_id", text: s
 
     Returns ``text``, what remains of a text; ``removed``, the passages taken out in
     order; ``removed_lines``, the number of lines they stood on; and ``row``, a struct of
-    the other columns.  A chunk of lines counts if it has two lines or more, or one long line.
+    the other columns.
     The copy that stays is the one in the document with the lowest id (null first),
     then the earliest.  Rows equal in id and text are one document and get the same
     result.  A null text stays null, and an empty one empty.
@@ -199,10 +171,13 @@ def remove_repeated_chunks(documents: DataFrame, doc_id: str = "doc_id", text: s
         documents[doc_id].alias("doc_id"), document_key(documents[doc_id], documents[text]).alias("key"),
         documents[text].alias("whole"), F.struct(*others).alias("row"))
     # Rows equal in id and text would otherwise count as copies of each other.
-    whole_copies = stored(_whole_copies(rows), "whole-copies")
-    spans = whole_copies.select("key", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")).union(
-        _passage_copies(rows, whole_copies)).union(_chunk_copies(rows))
-    copies = _merged(spans, touching=True).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("copies"))
+    texts = stored(rows.select("key", "doc_id", F.when(F.col("whole").rlike(r"\S"), F.unhex(F.md5("whole"))).alias("text_hash"),
+                               once(_words(F.col("whole")), _chunks).alias("chunks")), "chunked-texts")
+    whole_copies = stored(_whole_copies(texts), "whole-copies")
+    spans = stored(whole_copies.select("key", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")).union(
+        _passage_copies(rows, texts, whole_copies).select("key", "start", "end")), "copies")
+    copies = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("copies"))
+    copies = F.broadcast(copies) if fits_broadcast(spans) else copies
     untouched = F.struct(F.col("whole").alias("text"), F.array().cast("array<string>").alias("removed"),
                          F.lit(0).alias("removed_lines"))
     result = F.when(F.col("copies").isNull(), untouched).otherwise(_without(F.col("whole"), F.col("copies")))
