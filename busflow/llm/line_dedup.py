@@ -25,6 +25,8 @@ PASSAGE_WORDS = 50
 PHRASE_WORDS = 8
 MEAN_CHUNK_WORDS = 8
 EDGE_WORDS = 5
+# Hashes sent to every task, at most; about 100 MB.  More are joined by a shuffle.
+MAX_SENT_HASHES = 5_000_000
 SPACES = " \t\n\x0b\f\r"
 
 
@@ -82,20 +84,19 @@ def _chunks(words: Column) -> Column:
     return F.when(F.size(words) >= PASSAGE_WORDS, once(chunk_starts(words), described))
 
 
-def _agreeing(one: Column, other: Column) -> Column:
-    """How many words two lists have in common from their beginning on."""
-    def differing(pairs: Column) -> Column:
-        return F.when(F.array_position(pairs, False) == 0, F.size(pairs)).otherwise(F.array_position(pairs, False) - 1)
-
-    return F.when(one == other, F.size(one)).otherwise(
-        once(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), differing)).cast("int")
+def _agreeing(one: Column, other: Column, backwards: bool = False) -> Column:
+    """How many words two texts have in common from their beginning, or from their end backwards."""
+    words = lambda text: F.reverse(F.split(text, " ")) if backwards else F.split(text, " ")
+    pairs = F.zip_with(words(one), words(other), lambda a, b: a.eqNullSafe(b))
+    count = once(pairs, lambda same: F.when(F.array_position(same, False) == 0, F.size(same)).otherwise(F.array_position(same, False) - 1))
+    return F.when((one == "") | (other == ""), 0).when(one == other, F.regexp_count(one, F.lit(" ")) + 1).otherwise(count).cast("int")
 
 
 def _passage_copies(rows: DataFrame, texts: DataFrame, whole_copies: DataFrame) -> DataFrame:
     """Word spans of the runs of ``PASSAGE_WORDS`` or more that stand at an earlier place too."""
     chunks = texts.join(sized(whole_copies), "key", "left_anti").select("key", F.inline("chunks"))
     again = stored(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-phrases")
-    suspects = stored(chunks.join(sized(again), "hash", "left_semi").groupBy("key").agg(
+    suspects = stored(chunks.join(sized(again, MAX_SENT_HASHES), "hash", "left_semi").groupBy("key").agg(
         F.collect_set(F.struct("hash", "before", "at", "end")).alias("chunks")), "suspect-chunks")
 
     def with_words(words: Column) -> Column:
@@ -109,9 +110,8 @@ def _passage_copies(rows: DataFrame, texts: DataFrame, whole_copies: DataFrame)
     place = ["doc_id", "key", "at"]
     first = sent.groupBy("hash").agg(F.min(F.struct(*place, "left", "right")).alias("first"))
     copies = sent.join(first, "hash").where(F.struct(*place) != F.struct(*[F.col(f"first.{c}") for c in place]))
-    listed = lambda column: F.array_remove(F.split(column, " "), "")
-    to_right = _agreeing(listed(F.col("right")), listed(F.col("first.right")))
-    to_left = _agreeing(F.reverse(listed(F.col("left"))), F.reverse(listed(F.col("first.left"))))
+    to_right = _agreeing(F.col("right"), F.col("first.right"))
+    to_left = _agreeing(F.col("left"), F.col("first.left"), backwards=True)
     found = copies.select("key", "at", "first", to_right.alias("to_right"), to_left.alias("to_left")).where(F.col("to_right") >= PHRASE_WORDS)
     # In text that repeats itself, a copy can overlap the first one, which stays whole.
     own = F.when(F.col("first.key") == F.col("key"), F.col("first.at") + F.col("to_right"))
