@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from busflow.llm.keys import document_key, once
-from busflow.llm.stored import stored
+from busflow.llm.stored import discard, stored, stored_at
 from busflow.operators.joins import fits_broadcast, sized
+from busflow.session import run_dir
 
 PASSAGE_WORDS = 50
 PHRASE_WORDS = 8
@@ -92,13 +93,16 @@ def _agreeing(one: Column, other: Column, backwards: bool = False) -> Column:
     return F.when((one == "") | (other == ""), 0).when(one == other, F.regexp_count(one, F.lit(" ")) + 1).otherwise(count).cast("int")
 
 
-def _passage_copies(rows: DataFrame, texts: DataFrame, whole_copies: DataFrame) -> DataFrame:
-    """Word spans of the runs of ``PASSAGE_WORDS`` or more that stand at an earlier place too."""
+def _suspect_chunks(texts: DataFrame, whole_copies: DataFrame) -> DataFrame:
+    """``chunks`` of every document that begin with a phrase found elsewhere; whole copies are left out."""
     chunks = texts.join(sized(whole_copies), "key", "left_anti").select("key", F.inline("chunks"))
     again = stored(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-phrases")
-    suspects = stored(chunks.join(sized(again, MAX_SENT_HASHES), "hash", "left_semi").groupBy("key").agg(
+    return stored(chunks.join(sized(again, MAX_SENT_HASHES), "hash", "left_semi").groupBy("key").agg(
         F.collect_set(F.struct("hash", "before", "at", "end")).alias("chunks")), "suspect-chunks")
 
+
+def _passage_copies(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Word spans of the runs of ``PASSAGE_WORDS`` or more that stand at an earlier place too."""
     def with_words(words: Column) -> Column:
         part = lambda start, end: F.slice(words, start + 1, end - start)
         return F.transform("chunks", lambda c: F.struct(
@@ -171,11 +175,14 @@ def remove_repeated_chunks(documents: DataFrame, doc_id: str = "doc_id", text: s
         documents[doc_id].alias("doc_id"), document_key(documents[doc_id], documents[text]).alias("key"),
         documents[text].alias("whole"), F.struct(*others).alias("row"))
     # Rows equal in id and text would otherwise count as copies of each other.
-    texts = stored(rows.select("key", "doc_id", F.when(F.col("whole").rlike(r"\S"), F.unhex(F.md5("whole"))).alias("text_hash"),
-                               once(_words(F.col("whole")), _chunks).alias("chunks")), "chunked-texts")
+    path = run_dir(documents.sparkSession, "chunked-texts")
+    texts = stored_at(rows.select("key", "doc_id", F.when(F.col("whole").rlike(r"\S"), F.unhex(F.md5("whole"))).alias("text_hash"),
+                               once(_words(F.col("whole")), _chunks).alias("chunks")), path)
     whole_copies = stored(_whole_copies(texts), "whole-copies")
+    suspects = _suspect_chunks(texts, whole_copies)
+    discard(documents.sparkSession, path)
     spans = stored(whole_copies.select("key", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")).union(
-        _passage_copies(rows, texts, whole_copies).select("key", "start", "end")), "copies")
+        _passage_copies(rows, suspects).select("key", "start", "end")), "copies")
     copies = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("copies"))
     copies = F.broadcast(copies) if fits_broadcast(spans) else copies
     untouched = F.struct(F.col("whole").alias("text"), F.array().cast("array<string>").alias("removed"),
