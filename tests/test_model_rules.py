@@ -155,6 +155,14 @@ def test_freshness_levels(spark):
     assert got["s3"][0] == "warn" and got["s6"][0] == "error" and got["empty"] == ("error", None)
 
 
+def test_freshness_limits_hold_within_a_second(spark):
+    as_of, half = dt.datetime(2026, 12, 10), dt.timedelta(milliseconds=500)
+    ages = {"two": dt.timedelta(days=2) + half, "five": dt.timedelta(days=5) + half, "almost": dt.timedelta(days=5) - half}
+    frames = {name: (spark.createDataFrame([(as_of - age,)], "t timestamp"), "t") for name, age in ages.items()}
+    got = {r.source: (r.status, r.age_seconds) for r in quality.check_freshness(frames, F.lit(as_of)).collect()}
+    assert got == {"two": ("warn", 2 * 86400), "five": ("error", 5 * 86400), "almost": ("warn", 5 * 86400 - 1)}
+
+
 def test_contract_refuses_wrong_types(spark):
     import pytest
 
