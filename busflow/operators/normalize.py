@@ -57,7 +57,8 @@ _TEXT_NAMES = sorted(
 # A quote inside a JSON string follows a backslash, so this matches field names only.
 _DECIMAL_TEXT = (r'(?<!\\)("(?:' + "|".join(map(re.escape, _TEXT_NAMES)) + r')"\s*:\s*)'
                  r'(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))(?=\s*[,}])')
-_DECIMAL = r":\s*-?\d+[.eE]"
+# The quote ends a field's name; without it, the seconds of an instant would match as well.
+_DECIMAL = r'"\s*:\s*-?\d+[.eE]'
 # A longer body is split into its elements while it is read; a VARIANT's size is limited.
 PARSED_AT_ONCE = 16 * 1024 * 1024
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}

@@ -67,3 +67,9 @@ def test_landed_values_come_back_unchanged(spark, tmp_path):
     landing.chunk_messages(messages).write.partitionBy(*landing.PARTITION_COLUMNS).text(str(tmp_path / "landed"))
     back = landing.read_landed(spark, str(tmp_path / "landed")).select("msg_offset", "value").collect()
     assert sorted(map(tuple, back)) == list(enumerate(values))
+
+
+def test_only_bodies_with_decimal_numbers_are_searched_for_them(spark):
+    bodies = ['{"read":"2026-08-08T10:15:30.123Z"}', '{"towards":1.50}', '{"towards" : -2e3}', '{"n":15}']
+    found = spark.createDataFrame([(b,) for b in bodies], "body string").where(F.col("body").rlike(normalize._DECIMAL)).collect()
+    assert [r["body"] for r in found] == bodies[1:3]
