@@ -5,6 +5,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from busflow import schemas
 from busflow.plans import lake as lake_mod
@@ -235,3 +236,24 @@ def test_stopped_load_goes_on_and_rejected_run_keeps_snapshot(spark, tmp_path):
     assert lake.load("line_status") != stopped
     assert sorted(r.id for r in lake.raw("line_status").collect()) == ["k1", "k2"]
     assert lake.quarantine("line_status").count() == 1
+
+
+def test_a_load_of_many_landed_files_writes_few(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    # Offsets with gaps, so that every message lands in a file of its own.
+    messages = spark.range(0, 10 * cores, 2).select(
+        F.lit(schemas.STOPS_TOPIC).alias("topic"), F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"),
+        F.format_string('{"naptanId":"%d","lat":1.5}', "id").alias("value"))
+    messages.write.parquet(str(tmp_path / "messages"))
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.land(spark.readStream.schema(messages.schema).parquet(str(tmp_path / "messages")))
+    assert lake.waiting().select("source_file").distinct().count() == 5 * cores
+    size = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "128m")  # a task a file, as with a long backlog
+    try:
+        lake.load("stop_points")
+    finally:
+        spark.conf.set(size, before)
+    raw = lake.raw("stop_points")
+    assert raw.where("lat = 1.5").count() == 5 * cores and len(raw.inputFiles()) <= 4 * cores
