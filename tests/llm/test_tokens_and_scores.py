@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from busflow.llm import pieces, preference, token_files, toxicity
 
@@ -107,6 +108,19 @@ def test_toxicity_knows_new_forms_of_a_stem():
     assert (model.score(pa.array(texts[300:])) < score).all()
 
 
+def test_toxicity_is_learnt_from_every_text_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TEXTS_OF_TASK", 300)
+    texts, label = labelled_texts(900, 3)
+    rows = [(i, " " * 20_000 + text, "xx") for i, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(one)) for i, one in enumerate(label)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(documents, labels, F.col("doc_id") < 600)
+    score = model.score(pa.array(texts[600:]))
+    assert ((score >= 0.5) == label[600:]).mean() > 0.95 and 0 < model.thresholds["xx"] < 1
+    without = toxicity.fit_toxicity(documents, labels.where("toxic = 0"))
+    assert set(without.thresholds.values()) == {0.5}
+
+
 def test_preference_separates_poor_texts():
     good = [" ".join(f"word{i * j % 97}" for j in range(60)) + "." for i in range(1, 61)]
     poor = ["### $$$ BUY!! " * (i + 3) for i in range(60)]
