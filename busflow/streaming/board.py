@@ -1,28 +1,27 @@
 """The live arrivals board: every prediction still alive, at its newest reading.
 
-Spark keeps two numbers for each prediction, the rank of its newest reading, and a timer.
-When the time to live of that reading has passed, the timer takes the prediction off the
-board.  The rank stays until readings as old as it are too late to be accepted, so an older
-reading that lands late never brings an expired prediction back, and still no state is kept
-for ever.
-
-"Now" is the latest time at which any prediction was read.  Every change of the board is
-appended to a changelog with its batch; :func:`live_board` reads the newest change of every
-prediction.
+Every micro-batch appends the newest reading of each prediction it holds to a changelog, and
+takes the predictions off the board whose time to live has passed since the batch before.
+Changes rank by the time and load order of their reading, not by when they were logged, so an
+older reading that lands late neither replaces a newer one nor brings an expired prediction
+back.  The changelog is all that is remembered: a prediction costs a row of a batch, however
+many there are.
+
+"Now" is the latest time at which any prediction was read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from busflow.operators.dedup import keep_one
 from busflow.operators.joins import sized
-from busflow.session import ship_package
 from busflow.streaming import keyed
 
 # A reading that lands later than this after the newest one is left out.
@@ -30,59 +29,42 @@ LATENESS = dt.timedelta(days=400)
 
 BOARD_COLUMNS = ["trip_id", "naptan_id", "station_name", "line_id", "destination_name", "expected_arrival"]
 STATUS_COLUMNS = ["status_severity", "severity_description", "reason"]
-_CHANGE = ("trip_id string, naptan_id string, station_name string, line_id string, destination_name string, "
-           f"expected_arrival bigint, read_at bigint, alive_until bigint, {keyed.DELETED_COLUMN} boolean")
+# Which change of a prediction counts; taking a reading off comes after putting it on.
+RANK = ("read_at", "ingest_seq", keyed.DELETED_COLUMN)
 
 
-def _readings(stream: DataFrame) -> DataFrame:
-    """What the board needs of each reading, instants as microseconds, with the clock column that timers follow."""
-    return stream.where(F.col("id").isNotNull() & F.col("timing_read").isNotNull()).select(
+def _readings(rows: DataFrame) -> DataFrame:
+    """What the board needs of each reading, instants as microseconds."""
+    return rows.where(F.col("id").isNotNull() & F.col("timing_read").isNotNull()).select(
         F.col("id").alias("trip_id"), F.col("naptanId").alias("naptan_id"), F.col("stationName").alias("station_name"),
         F.col("lineId").alias("line_id"), F.col("destinationName").alias("destination_name"),
         F.unix_micros("expectedArrival").alias("expected_arrival"), F.unix_micros("timing_read").alias("read_at"),
-        F.unix_micros("timeToLive").alias("alive_until"), "ingest_seq", F.col("timing_read").alias("clock"))
-
-
-def _follow(lateness: dt.timedelta) -> Callable:
-    """The state function of one prediction; its timers run ``lateness`` behind the newest reading."""
-    behind = int(lateness.total_seconds() * 1000)
-
-    def follow(key: tuple, frames: Iterator, state: GroupState) -> Iterator:
-        import pandas as pd
-
-        def change(row: dict, gone: bool):
-            kinds = dict.fromkeys(BOARD_COLUMNS, "string") | dict.fromkeys(("expected_arrival", "read_at", "alive_until"), "Int64")
-            return pd.DataFrame({c: pd.array([row.get(c)], kind) for c, kind in kinds.items()} | {keyed.DELETED_COLUMN: [gone]})
-
-        def keep_rank(read_at: int, ingest_seq: int) -> None:
-            state.update((read_at, ingest_seq, False))
-            state.setTimeoutTimestamp(max(read_at // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-
-        if state.hasTimedOut:
-            read_at, ingest_seq, alive = state.get
-            if alive:
-                keep_rank(read_at, ingest_seq)
-                yield change({"trip_id": key[0], "read_at": read_at}, True)
-            else:
-                state.remove()
-            return
-        newest, rank = None, state.get[:2] if state.exists else (-1 << 63, -1 << 63)
-        for frame in frames:
-            last = frame.sort_values(["read_at", "ingest_seq"]).iloc[-1]
-            found = int(last["read_at"]), int(last["ingest_seq"])
-            if found > rank:
-                newest, rank = last, found
-        if newest is None:
-            return
-        row = {c: None if pd.isna(newest[c]) else newest[c] for c in BOARD_COLUMNS + ["read_at", "alive_until"]}
-        until = None if row["alive_until"] is None else int(row["alive_until"]) // 1000 - behind
-        if until is None or until <= state.getCurrentWatermarkMs():
-            keep_rank(*rank)
-            yield change(row, True)
-        else:
-            state.update((*rank, True))
-            state.setTimeoutTimestamp(until)
-            yield change(row, False)
+        F.unix_micros("timeToLive").alias("alive_until"), "ingest_seq")
+
+
+def _follow(changelog: str, lateness: dt.timedelta) -> Callable[[DataFrame, int], None]:
+    """The function that appends a batch's changes of the board to ``changelog``."""
+    behind = int(lateness.total_seconds() * 1_000_000)
+
+    def follow(batch: DataFrame, number: int) -> None:
+        readings, before = _readings(batch), None
+        try:
+            # A batch that runs again after a stop finds what it found the first time.
+            log = batch.sparkSession.read.parquet(changelog).where(F.col(keyed.BATCH_COLUMN) < number)
+            before = log.agg(F.max("read_at")).first()[0]
+        except AnalysisException:  # nothing has been logged
+            pass
+        if before is not None:
+            readings = readings.where(F.col("read_at") >= before - behind)
+        now = max((t for t in (before, readings.agg(F.max("read_at")).first()[0]) if t is not None), default=None)
+        expired = F.coalesce(F.col("alive_until") <= F.lit(now).cast("bigint"), F.lit(True))
+        changes = keep_one(readings, ["trip_id"], [F.col("read_at"), F.col("ingest_seq")], "max").withColumn(
+            keyed.DELETED_COLUMN, expired)
+        if before is not None:
+            # A newer reading of the same prediction outranks this, so there is no need to look for one.
+            gone = log.where((F.col("alive_until") > before) & (F.col("alive_until") <= now) & ~F.col(keyed.DELETED_COLUMN))
+            changes = changes.unionByName(gone.drop(keyed.BATCH_COLUMN).withColumn(keyed.DELETED_COLUMN, F.lit(True)))
+        keyed.changelog_writer(changelog)(changes, number)
 
     return follow
 
@@ -92,19 +74,11 @@ def follow_arrivals(stream: DataFrame, changelog: str, checkpoint: str, availabl
     """Keep the board's changelog while readings (rows of the arrivals history) stream in.
 
     Readings without an id or a read time are ignored, and so are those read more than
-    ``lateness`` before the newest one.  Started again after a stop, the query goes on from
-    its checkpoint.
+    ``lateness`` before the newest one of earlier batches.  Started again after a stop, the
+    query goes on from its checkpoint.  ``state_partitions`` is the number of partitions in
+    which a batch's readings are compared.
     """
-    ship_package(stream.sparkSession)
-    changes = (
-        _readings(stream)
-        .withWatermark("clock", f"{int(lateness.total_seconds())} seconds")
-        .groupBy("trip_id")
-        .applyInPandasWithState(_follow(lateness), _CHANGE, "read_at bigint, ingest_seq bigint, alive boolean",
-                                "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
-        keyed.changelog_writer(changelog))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_follow(changelog, lateness))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return keyed.start_with_partitions(stream.sparkSession, writer, state_partitions)
 
@@ -128,12 +102,9 @@ def live_board(spark: SparkSession, changelog: str, stg_status: DataFrame, base:
     """The board as it stands, with each line's current status (NULL for a line without one).
 
     ``base`` names a folder to which :func:`busflow.streaming.keyed.compact` has folded the
-    changelog, if any.
+    changelog by :data:`RANK`, if any.
     """
-    newest = keyed.newest(spark, changelog, ["trip_id"], base)
-    now = newest.agg(F.max("read_at")).first()[0]
-    # Timers run once a batch, so some of what has expired since may still be there.
-    alive = newest.where(~F.col(keyed.DELETED_COLUMN) & (F.col("alive_until") > F.lit(now).cast("bigint")))
+    alive = keyed.newest(spark, changelog, ["trip_id"], base, RANK).where(~F.col(keyed.DELETED_COLUMN))
     board = alive.withColumn("expected_arrival", F.timestamp_micros("expected_arrival")).select(*BOARD_COLUMNS)
     status = sized(stg_status.select("line_id", *STATUS_COLUMNS))
     return board.join(status, "line_id", "left").select(*BOARD_COLUMNS, *STATUS_COLUMNS)

@@ -84,8 +84,12 @@ def start_keyed(
     return start_with_partitions(stream.sparkSession, writer, state_partitions)
 
 
-def newest(spark: SparkSession, changelog: str, keys: list[str], base: str | None = None) -> DataFrame:
-    """Newest row per key (tombstones included) over the base and the later changelog."""
+def newest(spark: SparkSession, changelog: str, keys: list[str], base: str | None = None,
+           rank: tuple[str, ...] = (BATCH_COLUMN,)) -> DataFrame:
+    """Newest row per key (tombstones included) over the base and the later changelog.
+
+    The newest row is the one logged last, or the highest by the columns ``rank``.
+    """
     log = spark.read.parquet(changelog)
     if base is not None:
         try:
@@ -95,10 +99,10 @@ def newest(spark: SparkSession, changelog: str, keys: list[str], base: str | Non
         if compacted is not None:
             upto = compacted.agg(F.max(BATCH_COLUMN)).first()[0]
             log = compacted.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(-1 if upto is None else upto)), allowMissingColumns=True)
-    return keep_one(log, keys, [F.col(BATCH_COLUMN)], "max")
+    return keep_one(log, keys, [F.col(c) for c in rank], "max")
 
 
-def compact(spark: SparkSession, changelog: str, keys: list[str], base: str) -> str:
+def compact(spark: SparkSession, changelog: str, keys: list[str], base: str, rank: tuple[str, ...] = (BATCH_COLUMN,)) -> str:
     """Write the newest row of every key as a new build of ``base``.
 
     Later reads start from the base and only read the changelog batches after
@@ -106,7 +110,7 @@ def compact(spark: SparkSession, changelog: str, keys: list[str], base: str) ->
     every change ever logged.  Run it now and then, while or after the stream
     runs; nothing is deleted.
     """
-    return write_replacing(newest(spark, changelog, keys, base), base)
+    return write_replacing(newest(spark, changelog, keys, base, rank), base)
 
 
 def current(spark: SparkSession, changelog: str, keys: list[str], schema_columns: list[str],

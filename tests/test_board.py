@@ -67,3 +67,27 @@ def test_expired_predictions_are_taken_off_and_forgotten(spark, feed):
 
 def test_empty_stream(feed):
     assert feed([]) == {}
+
+
+def test_many_predictions_take_little_time(spark, tmp_path):
+    rows = spark.range(150_000).selectExpr(
+        "id AS ingest_seq", "concat('made-up ', id) AS id", "'S' AS naptanId", "'stop' AS stationName", "'k1' AS lineId",
+        "'D' AS destinationName", "timestamp'2026-09-01 12:00:00' AS expectedArrival", "timestamp'2026-09-01 12:00:00' AS timing_read",
+        "timestamp'2026-09-01 12:05:00' AS timeToLive")
+    rows.write.parquet(str(tmp_path / "in"))
+    query = board.follow_arrivals(spark.readStream.schema(FIELDS).parquet(str(tmp_path / "in")), str(tmp_path / "log"), str(tmp_path / "ck"),
+                                  state_partitions=2)
+    try:
+        assert query.awaitTermination(40)
+    finally:
+        query.stop()
+    assert keyed.newest(spark, str(tmp_path / "log"), ["trip_id"], rank=board.RANK).count() == 150_000
+
+
+def test_folded_changes_keep_their_rank(spark, feed, tmp_path):
+    # a's older reading is logged last.
+    feed([(1, "a", 10, 90)], [(2, "a", 5, 95)])
+    base = str(tmp_path / "base")
+    keyed.compact(spark, feed.log, ["trip_id"], base, board.RANK)
+    status = spark.createDataFrame([], "line_id string, status_severity long, severity_description string, reason string")
+    assert [r["station_name"] for r in board.live_board(spark, feed.log, status, base).collect()] == ["stop of 1"]
