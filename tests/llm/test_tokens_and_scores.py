@@ -130,6 +130,16 @@ def test_preference_separates_poor_texts():
     assert np.isfinite(model.score(pa.array([None, ""]))).all()
 
 
+def test_preference_learns_from_every_labelled_text(spark):
+    # Made-up texts: all poor ones are longer than 20,000 characters.
+    good = [" ".join(f"word{i * j % 97}" for j in range(60)) + "." for i in range(1, 41)]
+    poor = ["### $$$ BUY!! " * (i + 1500) for i in range(40)]
+    documents = spark.createDataFrame(list(enumerate(good + poor)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "doc_id long, quality int")
+    model = preference.fit_preference(documents, labels)
+    assert (model.score(pa.array(good)) > 0.5).all() and (model.score(pa.array(poor)) < 0.5).all()
+
+
 @needs_tokenizers
 def test_words_encoded_by_line_equal_words_encoded_alone():
     with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as f:
